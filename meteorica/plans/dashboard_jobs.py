@@ -74,3 +74,38 @@ def run_first_frame_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_frame_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spacetime.frame_point_counts(catalogue_table(spark, data_dir))
+
+
+class EmptyCatalogueError(RuntimeError):
+    """Raised when the dashboard is asked for over a catalogue with no rows."""
+
+
+def build_dashboard(catalogue: DataFrame, out_dir: str) -> DataFrame:
+    """Write the four chart tables under ``out_dir`` and return ``(chart, rows)`` per table.
+
+    An empty catalogue is refused before anything is written.  The catalogue is read once
+    per chart plan; each chart is an independent aggregation (the map is a projection).
+    """
+    from meteorica.operators.catalogue import has_rows
+
+    if not has_rows(catalogue).first()["has_rows"]:
+        raise EmptyCatalogueError("the catalogue has no rows; the dashboard is not built")
+    spark = catalogue.sparkSession
+    charts = {
+        "radial": summaries.radial_series(catalogue),
+        "timeline": summaries.timeline_by_group(catalogue, 1),
+        "map": summaries.map_points(catalogue),
+        "density": spacetime.cumulative_density(catalogue),
+    }
+    counts = []
+    for chart, table in charts.items():
+        path = f"{out_dir}/{chart}"
+        table.write.mode("errorifexists").parquet(path)
+        counts.append((chart, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "chart string, rows bigint")
+
+
+def run_build_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meteorica.plans.workspace import new_version_dir
+
+    return build_dashboard(catalogue_table(spark, data_dir), new_version_dir(spark, "dashboard"))
