@@ -63,7 +63,7 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
 
 def coerce_numbers(df: DataFrame, cols: Sequence[str] = COMPLETE_COLUMNS) -> DataFrame:
     """Replace the raw text of ``cols`` with doubles (unreadable text becomes null)."""
-    return df.withColumns({c: coerce_number(F.col(c)) for c in cols})
+    return convert_once(df, {c: coerce_number(F.col(c)) for c in cols})
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] = COMPLETE_COLUMNS) -> DataFrame:
@@ -74,6 +74,19 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] = COMPLETE_COLUMNS) -> Da
     return df.where(cond)
 
 
+def convert_once(df: DataFrame, columns: dict) -> DataFrame:
+    """Add computed ``columns`` so that later filters read them instead of recomputing them.
+
+    Catalyst pushes a filter below the projection that computes its columns by inlining
+    their expressions, so a filter on a converted value would run the conversion twice.
+    The values are produced by a one-row ``inline`` generator instead, which filters
+    cannot be pushed through; it stays in the same code-generated stage.
+    """
+    names = list(columns)
+    struct = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*[c for c in df.columns if c not in names], F.inline(F.array(struct)))
+
+
 def clean_records(df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """Convert, classify, drop incomplete rows and add the label columns.
 
@@ -82,17 +95,17 @@ def clean_records(df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """
     require_columns(df)
     missing_text = {c: F.lit(None).cast("string") for c in PASSTHROUGH_COLUMNS if c not in df.columns}
-    converted = df.withColumns(missing_text).withColumns(
+    converted = convert_once(
+        df.withColumns(missing_text),
+        {c: coerce_number(F.col(c)) for c in COMPLETE_COLUMNS},
+    )
+    kept = drop_incomplete(converted)
+    return kept.withColumns(
         {
-            "mass": coerce_number(F.col("mass")),
-            "reclat": coerce_number(F.col("reclat")),
-            "reclong": coerce_number(F.col("reclong")),
             "year": parse_year(F.col("year")),
             "recclass_clean": classify(F.col("recclass"), rules),
         }
-    )
-    kept = drop_incomplete(converted)
-    return kept.withColumns(
+    ).withColumns(
         {
             "mass_category": mass_category(F.col("mass")),
             "century": century_label(F.col("year")),

@@ -15,10 +15,13 @@ def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool
 
 
 def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``large`` with ``small``, broadcasting ``small`` only when its size is checked small.
+    """Join ``large`` with a side expected to be small, broadcasting it only when checked small.
 
-    Beyond the bound the join stays a shuffle join, where adaptive execution can still
-    switch strategy at run time and split skewed partitions (a hot key on ``large``).
+    The small side is first checkpointed to the session's checkpoint folder, so computing
+    it, counting it and joining it read the same materialised rows once.  Beyond the bound
+    the join stays a shuffle join, where adaptive execution can still split skewed
+    partitions of ``large`` (a hot key).
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    materialised = small.checkpoint(eager=True)
+    side = F.broadcast(materialised) if fits_broadcast(materialised, max_rows) else materialised
     return large.join(side, on=on, how=how)

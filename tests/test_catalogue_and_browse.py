@@ -124,7 +124,7 @@ def test_pages_concatenate_to_filtered_table(spark, small_dir):
 
 def test_sort_by_year_matches_a_plain_sort(spark, odd_dir):
     cat = build_catalogue(spark.read.parquet(f"{odd_dir}/landings_raw.parquet"))
-    rows = sort_by_year(cat, width=(0, 500)).collect()
+    rows = sort_by_year(cat.repartition(7)).collect()
     expected = sorted(((r.year is None, r.year or 0, r.row_id) for r in cat.select("year", "row_id").collect()))
     assert sorted((r.position, r.row_id) for r in rows) == [(i, k[2]) for i, k in enumerate(expected)]
 
