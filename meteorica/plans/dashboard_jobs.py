@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteorica.operators import spacetime, summaries
+from meteorica.operators import display, spacetime, summaries
 from meteorica.plans.catalogue_jobs import catalogue_table, raw_table
 
 
@@ -76,6 +76,14 @@ def run_frame_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spacetime.frame_point_counts(catalogue_table(spark, data_dir))
 
 
+def run_auto_binned_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return display.auto_binned_timeline(catalogue_table(spark, data_dir))
+
+
+def run_pixel_density_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return display.pixel_density_frames(catalogue_table(spark, data_dir))
+
+
 class EmptyCatalogueError(RuntimeError):
     """Raised when the dashboard is asked for over a catalogue with no rows."""
 

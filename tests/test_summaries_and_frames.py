@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -98,3 +99,36 @@ def test_smoothed_density_brute_force(spark, odd_dir):
     assert got == dict(want)
     plain = {(r.cell_lat, r.cell_lon): r.density for r in spacetime.density_grid(cat, 5, 0).collect()}
     assert plain == dict(pts)
+
+
+def test_auto_binned_timeline(spark, odd_dir):
+    from meteorica.operators.display import auto_bin_width, auto_binned_timeline
+
+    assert auto_bin_width(1000, 30.0, 1.0) == 5.0
+    assert auto_bin_width(10, 0.0, 1.0) == 2.0
+    cat = build_catalogue(spark.read.parquet(f"{odd_dir}/landings_raw.parquet"))
+    bins = auto_binned_timeline(cat).collect()
+    dated = [r.year for r in cat.select("year").collect() if r.year is not None]
+    assert sum(r.n for r in bins) == len(dated)
+    width = bins[0].width
+    assert all(r.bin_end - r.bin_start == width for r in bins)
+    assert all((r.bin_start + 0.5) % width == 0 for r in bins)
+    per_bin = Counter()
+    for y in dated:
+        per_bin[math.floor((y + 0.5) / width) * width - 0.5] += 1
+    got = Counter()
+    for r in bins:
+        got[r.bin_start] += r.n
+    assert got == per_bin
+
+
+def test_pixel_density_frames_conserve_weight(spark, odd_dir):
+    from meteorica.operators.display import pixel_density_frames
+
+    cat = build_catalogue(spark.read.parquet(f"{odd_dir}/landings_raw.parquet"))
+    frames = pixel_density_frames(cat, visible_only=False)
+    totals = {r.frame_bin: r.t for r in frames.groupBy("frame_bin").agg(F.sum("density").alias("t")).collect()}
+    points = {r.frame_bin: r.points for r in spacetime.frame_point_counts(cat).collect()}
+    assert totals == {k: 16 * v for k, v in points.items()}
+    visible = pixel_density_frames(cat).agg(F.min("cell_x"), F.max("cell_x"), F.min("cell_y"), F.max("cell_y")).first()
+    assert visible[0] >= 0 and visible[1] < 100 and visible[2] >= 0 and visible[3] < 80
