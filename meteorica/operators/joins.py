@@ -14,6 +14,12 @@ def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool
     return small.limit(max_rows + 1).count() <= max_rows
 
 
+def small_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` materialised in the checkpoint folder, marked for broadcast if its size allows."""
+    materialised = small.checkpoint(eager=True)
+    return F.broadcast(materialised) if fits_broadcast(materialised, max_rows) else materialised
+
+
 def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``large`` with a side expected to be small, broadcasting it only when checked small.
 
@@ -22,6 +28,4 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", max_r
     the join stays a shuffle join, where adaptive execution can still split skewed
     partitions of ``large`` (a hot key).
     """
-    materialised = small.checkpoint(eager=True)
-    side = F.broadcast(materialised) if fits_broadcast(materialised, max_rows) else materialised
-    return large.join(side, on=on, how=how)
+    return large.join(small_side(small, max_rows), on=on, how=how)
