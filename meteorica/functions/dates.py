@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,11 +16,15 @@ US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5]
 # A bare four-digit year, read as 1 January of that year.
 BARE_YEAR = r"^[0-9]{4}$"
 
-# Readable dates as yyyymmdd text: the first and last day of year 1 .. 9999, and the
-# supported (bounded) range, the span of nanosecond timestamps, 1677-09-22 to 2262-04-11.
-FIRST_READABLE_DAY = "00010101"
-BOUNDED_FIRST_DAY = "16770922"
-BOUNDED_LAST_DAY = "22620411"
+# The supported (bounded) date range, the span of nanosecond timestamps, and the first
+# readable day (year 1) of the unbounded reading.
+BOUNDED_FIRST_DATE = dt.date(1677, 9, 22)
+BOUNDED_LAST_DATE = dt.date(2262, 4, 11)
+FIRST_READABLE_DATE = dt.date(1, 1, 1)
+
+
+def _date_literal(value: dt.date) -> Column:
+    return F.lit(f"{value.year:04d}-{value.month:02d}-{value.day:02d}").cast("date")
 
 
 def date_digits(c: Column | str) -> Column:
@@ -40,11 +46,11 @@ def parse_date(c: Column | str, bounded: bool = True) -> Column:
     With ``bounded`` (the default) a date outside 1677-09-22 .. 2262-04-11 is null, as a
     nanosecond timestamp cannot hold it; ``bounded=False`` keeps every date from year 1.
     """
-    digits = date_digits(c)
-    lo, hi = (BOUNDED_FIRST_DAY, BOUNDED_LAST_DAY) if bounded else (FIRST_READABLE_DAY, "99991231")
-    in_range = F.when(digits.between(F.lit(lo), F.lit(hi)), digits)
     # yyyyMMdd is parsed strictly: month 13 or 30 February give null.
-    return F.try_to_date(in_range, "yyyyMMdd")
+    d = F.try_to_date(date_digits(c), "yyyyMMdd")
+    if bounded:
+        return F.when(d.between(_date_literal(BOUNDED_FIRST_DATE), _date_literal(BOUNDED_LAST_DATE)), d)
+    return F.when(d >= _date_literal(FIRST_READABLE_DATE), d)
 
 
 def parse_year(c: Column | str, bounded: bool = True) -> Column:

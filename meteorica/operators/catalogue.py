@@ -97,14 +97,15 @@ def clean_records(df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     missing_text = {c: F.lit(None).cast("string") for c in PASSTHROUGH_COLUMNS if c not in df.columns}
     converted = convert_once(
         df.withColumns(missing_text),
-        {
-            **{c: coerce_number(F.col(c)) for c in COMPLETE_COLUMNS},
-            "year": parse_year(F.col("year")),
-            "recclass_clean": classify(F.col("recclass"), rules),
-        },
+        {c: coerce_number(F.col(c)) for c in COMPLETE_COLUMNS},
     )
     kept = drop_incomplete(converted)
     return kept.withColumns(
+        {
+            "year": parse_year(F.col("year")),
+            "recclass_clean": classify(F.col("recclass"), rules),
+        }
+    ).withColumns(
         {
             "mass_category": mass_category(F.col("mass")),
             "century": century_label(F.col("year")),

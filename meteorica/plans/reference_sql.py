@@ -10,7 +10,7 @@ decimal shape, dates are checked by ``strptime``, and amounts are formatted with
 from __future__ import annotations
 
 from meteorica.functions.classes import DEFAULT_GROUP_COLOR, GROUP_DESCRIPTIONS, GROUP_PALETTE, SAMPLE_PALETTE, SPECIFIC_FIRST_RULES, DEFAULT_RULES
-from meteorica.functions.dates import BARE_YEAR, BOUNDED_FIRST_DAY, BOUNDED_LAST_DAY, FIRST_READABLE_DAY, ISO_DATE, US_DATE
+from meteorica.functions.dates import BOUNDED_FIRST_DATE, BOUNDED_LAST_DATE, FIRST_READABLE_DATE
 from meteorica.functions.mass import BAND_COLUMNS, MASS_BANDS
 from meteorica.functions.numbers import NUMBER_SHAPE
 from meteorica.functions.text import WHITESPACE_CODEPOINTS
@@ -35,20 +35,26 @@ def number(x: str) -> str:
     )
 
 
+# The three readable date forms, each written out separately.
+ISO_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?)?$"
+US_FORM = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M$"
+BARE_FORM = r"^[0-9]{4}$"
+
+
 def date_digits(x: str) -> str:
     t = strip(x)
     return (
-        f"(CASE WHEN regexp_matches({t}, {_q(ISO_DATE)}) THEN regexp_replace({t}, {_q(ISO_DATE)}, '\\1\\2\\3') "
-        f"WHEN regexp_matches({t}, {_q(US_DATE)}) THEN regexp_replace({t}, {_q(US_DATE)}, '\\3\\1\\2') "
-        f"WHEN regexp_matches({t}, {_q(BARE_YEAR)}) THEN {t} || '0101' END)"
+        f"(CASE WHEN regexp_matches({t}, {_q(ISO_FORM)}) THEN regexp_replace({t}, {_q(ISO_FORM)}, '\\1\\2\\3') "
+        f"WHEN regexp_matches({t}, {_q(US_FORM)}) THEN regexp_replace({t}, {_q(US_FORM)}, '\\3\\1\\2') "
+        f"WHEN regexp_matches({t}, {_q(BARE_FORM)}) THEN {t} || '0101' END)"
     )
 
 
 def year_of(digits: str, bounded: bool = True) -> str:
-    lo, hi = (BOUNDED_FIRST_DAY, BOUNDED_LAST_DAY) if bounded else (FIRST_READABLE_DAY, "99991231")
-    return (
-        f"CAST(year(try_strptime(CASE WHEN {digits} BETWEEN '{lo}' AND '{hi}' THEN {digits} END, '%Y%m%d')) AS INTEGER)"
-    )
+    lo, hi = (BOUNDED_FIRST_DATE, BOUNDED_LAST_DATE) if bounded else (FIRST_READABLE_DATE, None)
+    d = f"CAST(try_strptime({digits}, '%Y%m%d') AS DATE)"
+    upper = f" AND {d} <= DATE '{hi:%Y-%m-%d}'" if hi else ""
+    return f"CAST(year(CASE WHEN {d} >= DATE '{lo.year:04d}-{lo.month:02d}-{lo.day:02d}'{upper} THEN {d} END) AS INTEGER)"
 
 
 def classify(x: str, rules=DEFAULT_RULES) -> str:
