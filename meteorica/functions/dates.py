@@ -49,8 +49,12 @@ def parse_date(c: Column | str, bounded: bool = True) -> Column:
     # yyyyMMdd is parsed strictly: month 13 or 30 February give null.
     d = F.try_to_date(date_digits(c), "yyyyMMdd")
     if bounded:
-        return F.when(d.between(_date_literal(BOUNDED_FIRST_DATE), _date_literal(BOUNDED_LAST_DATE)), d)
-    return F.when(d >= _date_literal(FIRST_READABLE_DATE), d)
+        lo, hi = _date_literal(BOUNDED_FIRST_DATE), _date_literal(BOUNDED_LAST_DATE)
+    else:
+        lo, hi = _date_literal(FIRST_READABLE_DATE), _date_literal(dt.date(9999, 12, 31))
+    # The range test reads the date twice; binding it as a lambda variable parses the text
+    # once, also where a pushed-down filter repeats the expression.
+    return F.transform(F.array(d), lambda x: F.when(x.between(lo, hi), x))[0]
 
 
 def parse_year(c: Column | str, bounded: bool = True) -> Column:
