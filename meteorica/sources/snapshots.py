@@ -140,6 +140,77 @@ def refresh_on_age(feed: DataFrame, now: dt.datetime, max_age_hours: float = 48.
     return newest.select("newest_fetched_at", age_hours.alias("age_hours"), action.alias("action"))
 
 
+def snapshot_versions(spark: SparkSession, root: str) -> list[tuple[str, dt.datetime]]:
+    """Committed snapshot versions under ``root`` as ``(folder, written time)``, oldest first.
+
+    Versions are listed in a small manifest table beside them; a row is appended only after
+    its version has been written completely, so a failed write is never listed.
+    """
+    try:
+        rows = spark.read.parquet(f"{root.rstrip('/')}/manifest").collect()
+    except Exception:
+        return []
+    return sorted(((r["version"], r["written_at"]) for r in rows), key=lambda v: v[0])
+
+
+def _new_version(root: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/v={stamp}"
+
+
+def _write_version(download: DataFrame, root: str, columns: Sequence[str]) -> DataFrame:
+    spark = download.sparkSession
+    path = _new_version(root)
+    snapshot = write_snapshot(download, path, columns)
+    written_at = dt.datetime.now().replace(microsecond=0)
+    entry = spark.createDataFrame([(path, written_at)], "version string, written_at timestamp_ntz")
+    entry.write.mode("append").parquet(f"{root.rstrip('/')}/manifest")
+    return snapshot
+
+
+def refresh_snapshot_on_count(download: DataFrame, root: str, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> tuple[DataFrame, str]:
+    """Keep a CSV snapshot of ``download`` under ``root`` current by row count.
+
+    Loads when there is no snapshot, reloads (as a new version) when the newest snapshot's
+    row count differs from the download's, and otherwise keeps the snapshot unchanged even
+    if values changed at the same count.  Returns the current snapshot and the action.
+    """
+    spark = download.sparkSession
+    versions = snapshot_versions(spark, root)
+    schema = snapshot_schema(columns)
+    if versions:
+        current = read_csv_snapshot(spark, versions[-1][0], schema)
+        if current.count() == download.count():
+            return current, "keep"
+        action = "reload"
+    else:
+        action = "load"
+    return _write_version(download, root, columns), action
+
+
+def refresh_snapshot_on_age(
+    download: DataFrame, root: str, now: dt.datetime, max_age_hours: float = 48.0, columns: Sequence[str] = SNAPSHOT_COLUMNS
+) -> tuple[DataFrame, str]:
+    """Keep a CSV snapshot of ``download`` under ``root`` fresh by age.
+
+    Loads when there is no snapshot and reloads (as a new version) once the newest one is
+    ``max_age_hours`` old at ``now``; otherwise keeps it.  Returns the current snapshot and
+    the action.
+    """
+    spark = download.sparkSession
+    versions = snapshot_versions(spark, root)
+    schema = snapshot_schema(columns)
+    if versions:
+        written = versions[-1][1]
+        age_hours = (now - written).total_seconds() / 3600.0
+        if age_hours < max_age_hours:
+            return read_csv_snapshot(spark, versions[-1][0], schema), "keep"
+        action = "reload"
+    else:
+        action = "load"
+    return _write_version(download, root, columns), action
+
+
 __all__ = [
     "CSV_READ_OPTIONS",
     "CSV_WRITE_OPTIONS",
@@ -150,6 +221,9 @@ __all__ = [
     "newest_probes",
     "read_csv_snapshot",
     "refresh_on_age",
+    "refresh_snapshot_on_age",
+    "refresh_snapshot_on_count",
+    "snapshot_versions",
     "reported_count",
     "snapshot_schema",
     "write_csv_snapshot",

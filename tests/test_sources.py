@@ -168,3 +168,25 @@ def test_exports_round_trip(spark, odd_dir, scratch):
     assert Counter(tuple(r) for r in back_json.collect()) == Counter(tuple(r) for r in view.collect())
     line = spark.read.text(f"{scratch}/json").where(F.col("value").contains('"fall":null')).count()
     assert line == view.where(F.col("fall").isNull()).count()
+
+
+def test_refresh_snapshot_on_count_and_age(spark, odd_dir, scratch):
+    from meteorica.sources.snapshots import refresh_snapshot_on_age, refresh_snapshot_on_count, snapshot_versions
+
+    raw = spark.read.parquet(f"{odd_dir}/landings_raw.parquet")
+    root = f"{scratch}/snapshots"
+    first, action = refresh_snapshot_on_count(raw, root)
+    assert action == "load" and first.count() == raw.count()
+    same, action = refresh_snapshot_on_count(raw.withColumn("name", F.lit("changed")), root)
+    assert action == "keep" and same.where(F.col("name") == "changed").count() == 0
+    grown = raw.unionByName(raw.limit(3))
+    current, action = refresh_snapshot_on_count(grown, root)
+    assert action == "reload" and current.count() == raw.count() + 3
+    assert len(snapshot_versions(spark, root)) == 2
+    written = snapshot_versions(spark, root)[-1][1]
+    _, action = refresh_snapshot_on_age(raw, root, written + dt.timedelta(hours=47, minutes=59))
+    assert action == "keep"
+    _, action = refresh_snapshot_on_age(raw, root, written + dt.timedelta(hours=48))
+    assert action == "reload"
+    _, action = refresh_snapshot_on_age(raw, f"{scratch}/empty", written)
+    assert action == "load"
