@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteorica.session import materialise
+
 # Largest number of rows a data-derived side may have to be broadcast.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -16,7 +18,7 @@ def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool
 
 def small_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``small`` materialised in the checkpoint folder, marked for broadcast if its size allows."""
-    materialised = small.checkpoint(eager=True)
+    materialised = materialise(small)
     return F.broadcast(materialised) if fits_broadcast(materialised, max_rows) else materialised
 
 

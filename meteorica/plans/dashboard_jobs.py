@@ -91,14 +91,18 @@ class EmptyCatalogueError(RuntimeError):
 def build_dashboard(catalogue: DataFrame, out_dir: str) -> DataFrame:
     """Write the four chart tables under ``out_dir`` and return ``(chart, rows)`` per table.
 
-    An empty catalogue is refused before anything is written.  The catalogue is read once
-    per chart plan; each chart is an independent aggregation (the map is a projection).
+    An empty catalogue is refused before anything is written.  The cleaned catalogue is
+    written once beside the charts, so the four chart plans read stored rows instead of
+    cleaning the download four times; each chart is then one aggregation (the map is a
+    projection).
     """
     from meteorica.operators.catalogue import has_rows
 
     if not has_rows(catalogue).first()["has_rows"]:
         raise EmptyCatalogueError("the catalogue has no rows; the dashboard is not built")
     spark = catalogue.sparkSession
+    catalogue.write.mode("errorifexists").parquet(f"{out_dir}/catalogue")
+    catalogue = spark.read.parquet(f"{out_dir}/catalogue")
     charts = {
         "radial": summaries.radial_series(catalogue),
         "timeline": summaries.timeline_by_group(catalogue, 1),
