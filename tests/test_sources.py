@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-import reference_impl as R
+import plain_rules as R
 from meteorica.operators.browse import table_view
 from meteorica.operators.catalogue import build_catalogue
 from meteorica.sources.csv_lines import require_file_columns, scan_csv, scan_csv_lenient

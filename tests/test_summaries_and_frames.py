@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-import reference_impl as R
+import plain_rules as R
 from meteorica.functions import BAND_LABELS
 from meteorica.operators import spacetime, summaries
 from meteorica.operators.catalogue import build_catalogue
