@@ -132,3 +132,25 @@ def test_pixel_density_frames_conserve_weight(spark, odd_dir):
     assert totals == {k: 16 * v for k, v in points.items()}
     visible = pixel_density_frames(cat).agg(F.min("cell_x"), F.max("cell_x"), F.min("cell_y"), F.max("cell_y")).first()
     assert visible[0] >= 0 and visible[1] < 100 and visible[2] >= 0 and visible[3] < 80
+
+
+def test_build_dashboard_refuses_empty_and_counts_rows(spark, odd_dir, scratch):
+    import os
+
+    import pytest
+
+    from meteorica.plans.dashboard_jobs import EmptyCatalogueError, build_dashboard
+
+    raw = spark.read.parquet(f"{odd_dir}/landings_raw.parquet")
+    empty = build_catalogue(raw.withColumn("mass", F.lit("heavy")))
+    with pytest.raises(EmptyCatalogueError):
+        build_dashboard(empty, f"{scratch}/empty")
+    assert not os.path.exists(f"{scratch}/empty")
+    cat = build_catalogue(raw)
+    rows = {r.chart: r.rows for r in build_dashboard(cat, f"{scratch}/dash").collect()}
+    assert rows == {
+        "radial": summaries.radial_series(cat).count(),
+        "timeline": summaries.timeline_by_group(cat, 1).count(),
+        "map": summaries.map_points(cat).count(),
+        "density": spacetime.cumulative_density(cat).count(),
+    }
