@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import plain_rules as R
 from meteorica.operators.browse import table_view
 from meteorica.operators.catalogue import build_catalogue
-from meteorica.sources.csv_lines import require_file_columns, scan_csv, scan_csv_lenient
+from meteorica.sources.csv_lines import require_file_columns, scan_csv_lenient
 from meteorica.sources.exports import export_json_records, export_table_csv, read_json_records, read_table_csv
 from meteorica.sources.json_records import scan_json_records
 from meteorica.sources.snapshots import refresh_on_age, write_snapshot
