@@ -64,14 +64,15 @@ def _ordered(line: Column, table: bytearray) -> Column:
     return F.sort_array(F.transform(_words(line), lambda w: F.shiftleft(letter(w), 56).bitwiseOR(F.shiftrightunsigned(w, 8))))
 
 
-def _bitmap(words: Column, shift: int) -> Column:
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(w, shift).bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(bit(w)))
+def _bitmap(words: Column, half: int) -> Column:
+    """64 of the 128 bits that the words' hashes set; the other half has the others."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: F.when(w.bitwiseAND(F.lit(64)) == 64 * half, bits.bitwiseOR(bit(w))).otherwise(bits))
 
 
 def _equal_lines(lines: DataFrame) -> DataFrame:
     """(doc, copy, i) of lines with an equal line before them."""
-    keyed = lines.select("doc", "copy", "i", F.xxhash64("line").alias("h"), F.xxhash64("line", F.lit(1)).alias("g"))
+    keyed = materialise(lines.select("doc", "copy", "i", F.xxhash64("line").alias("h"), F.xxhash64("line", F.lit(1)).alias("g")))
     place = F.struct("doc", "copy", "i")
     firsts = keyed.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return keyed.join(firsts, ["h", "g"]).where(place != F.col("first")).select("doc", "copy", "i")
@@ -79,36 +80,58 @@ def _equal_lines(lines: DataFrame) -> DataFrame:
 
 def _candidates(lines: DataFrame, table: bytearray, least: float) -> DataFrame:
     """Pairs of a line and an earlier one that pass all filters."""
-    sets = lines.select("doc", "copy", "i", _ordered(F.col("line"), table).alias("words"))
+    # Each step passes through a generator of one row, so that no later column works it out again.
+    sets = lines.select("doc", "copy", "i", F.explode(F.array(_ordered(F.col("line"), table))).alias("words"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(least) - 1e-9).cast("int") + 1)
-    rows = sets.select("doc", "copy", "i", size.alias("n"), _bitmap(F.col("words"), 0).alias("low"), _bitmap(F.col("words"), 6).alias("high"), F.posexplode(prefix).alias("at", "word"))
+    known = F.struct(size.alias("n"), _bitmap(F.col("words"), 0).alias("low"), _bitmap(F.col("words"), 1).alias("high"), prefix.alias("prefix"))
+    sets = sets.select("doc", "copy", "i", F.explode(F.array(known)).alias("s"))
+    rows = sets.select("doc", "copy", "i", "s.n", "s.low", "s.high", F.posexplode("s.prefix").alias("at", "word"))
     a, b = rows.alias("a"), rows.alias("b")
     sizes = F.col("a.n") + F.col("b.n")
     need = sizes * F.lit(least / (1 + least)) - 1e-6
-    differ = lambda c: F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")))
+    differs = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
     passes = (
         (F.struct("b.doc", "b.copy", "b.i") < F.struct("a.doc", "a.copy", "a.i"))
         & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * F.lit(least) - 1e-6)
         & (F.least("a.at", "b.at") + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
-        & (sizes - F.greatest(differ("low"), differ("high")) >= 2 * need)
+        & (sizes - differs >= 2 * need)
     )
     columns = [F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "ab" for c in ("doc", "copy", "i")]
-    return a.join(b, (F.col("a.word") == F.col("b.word")) & passes).select(*columns).distinct()
+    return a.join(b, (F.col("a.word") == F.col("b.word")) & passes).select(*columns, differs.alias("differs")).distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """(doc, copy, i) of lines that are similar enough to their earlier candidate."""
+def _line_words(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc, copy, i, words) of the lines in ``pairs``."""
     sides = [pairs.select(*(F.col(f"{s}_{c}").alias(c) for c in ("doc", "copy", "i"))) for s in "ab"]
     wanted = sides[0].unionByName(sides[1]).groupBy("doc", "copy").agg(F.collect_set("i").alias("wanted"))
     held = join_small(docs.select("doc", "copy", "text"), wanted.select(F.col("doc").alias("d"), F.col("copy").alias("c"), "wanted"), (F.col("doc") == F.col("d")) & (F.col("copy") == F.col("c")))
-    lines = held.select("doc", "copy", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("i"))
-    sets = materialise(lines.select("doc", "copy", "i", _words(F.get("lines", F.col("i"))).alias("words")).dropDuplicates(["doc", "copy", "i"]))
-    side = lambda s: sets.select(*(F.col(c).alias(f"{s}_{c}") for c in ("doc", "copy", "i", "words")))
+    lines = held.select("doc", "copy", F.explode(F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("i"), x.alias("line"))), lambda x: F.array_contains("wanted", x["i"]))).alias("x"))
+    return materialise(lines.select("doc", "copy", "x.i", _words(F.col("x.line")).alias("words")).dropDuplicates(["doc", "copy", "i"]))
+
+
+def _similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """(doc, copy, i) of lines that are similar enough to a line they are paired with."""
+    side = lambda s: words.select(*(F.col(c).alias(f"{s}_{c}") for c in ("doc", "copy", "i", "words")))
     both = pairs.join(side("a"), ["a_doc", "a_copy", "a_i"]).join(side("b"), ["b_doc", "b_copy", "b_i"])
     shared = F.size(F.array_intersect("a_words", "b_words"))
     similar = shared >= F.lit(least) * (F.size("a_words") + F.size("b_words") - shared) - 1e-9
-    return both.where(similar).select(F.col("a_doc").alias("doc"), F.col("a_copy").alias("copy"), F.col("a_i").alias("i")).distinct()
+    return both.where(similar).select("a_doc", "a_copy", "a_i").distinct()
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """(doc, copy, i) of lines with a similar line before them.
+
+    One match is enough for a line to go, so each line is compared with its most promising
+    candidate first, and only those that it doesn't resemble with all their others.
+    """
+    words = _line_words(pairs, docs)
+    line = ["a_doc", "a_copy", "a_i"]
+    best = pairs.groupBy(*line).agg(F.min(F.struct("differs", "b_doc", "b_copy", "b_i")).alias("b")).select(*line, "b.*")
+    gone = materialise(_similar(best, words, least))
+    rest = pairs.join(gone, line, "left_anti").join(best, [*line, "b_doc", "b_copy", "b_i"], "left_anti")
+    gone = gone.unionByName(_similar(rest, words, least))
+    return gone.select(*(F.col(f"a_{c}").alias(c) for c in ("doc", "copy", "i")))
 
 
 def _mark(docs: DataFrame, gone: DataFrame) -> DataFrame:
