@@ -136,13 +136,13 @@ def candidates(nodes: DataFrame) -> DataFrame:
     rows = nodes.select("node", "bands", F.posexplode("bands").alias("i", "band"))
     pairs, large = _pairs(rows.select("band", "node", "i"))
     found = materialise(pairs)
-    for following in range(1, BANDS):
-        if large.isEmpty():
-            break
-        # Longer runs of bands: only texts that agree on all of them stay together.
-        more = large.select("node", "i", "band").join(nodes, "node")
-        next_band = F.get("bands", (F.col("i") + following) % BANDS)
-        pairs, large = _pairs(more.select(F.xxhash64("band", next_band).alias("band"), "node", "i"))
+    length = 1
+    while length < BANDS and not large.isEmpty():
+        # Twice as many bands in a row: only texts that agree on all of them stay together.
+        length = min(BANDS, length * 2)
+        run = F.slice(F.concat("bands", "bands"), F.col("i") + 1, F.lit(length))
+        more = large.select("node", "i").join(nodes, "node").select(F.xxhash64("i", run).alias("band"), "node", "i")
+        pairs, large = _pairs(more)
         found = materialise(found.unionByName(pairs).distinct())
     return found
 
