@@ -21,6 +21,7 @@ nothing.  Rows that repeat an id don't remove each other's words.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -189,11 +190,11 @@ def _judged(texts: DataFrame, bitmap: np.ndarray, first: dict[int, int], passage
                     open_ &= ~held
                 left = np.flatnonzero(open_)
                 if len(sure) or len(left):
-                    rows.append((key, sure, left, window_hashes(hashes, width)[left].view(np.int64)))
+                    rows.append((key, [{"a": a, "b": b} for a, b in _spans(sure, width)], left, window_hashes(hashes, width)[left].view(np.int64)))
             columns = ["key", "sure", "starts", "windows"]
             yield pd.DataFrame(rows, columns=columns).assign(copy=batch["copy"].set_axis(batch["key"])[[r[0] for r in rows]].to_numpy()) if rows else pd.DataFrame(columns=[*columns, "copy"])
 
-    return materialise(texts.select("key", "copy", "text").mapInPandas(run, "key long, sure array<int>, starts array<int>, windows array<long>, copy long"))
+    return materialise(texts.select("key", "copy", "text").mapInPandas(run, "key long, sure array<struct<a: int, b: int>>, starts array<int>, windows array<long>, copy long"))
 
 
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WINDOW_WORDS) -> DataFrame:
@@ -209,10 +210,10 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     windows = windows.select("key", "copy", F.col("w.starts").alias("start"), F.col("w.windows").alias("window"))
     firsts = windows.groupBy("window").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("window", "first")
     found = windows.join(firsts, "window").where("first < key").select("key", "copy", "start")
-    found = found.unionByName(judged.select("key", "copy", F.explode("sure").alias("start")))
     # Stretches rather than windows: they are few in any document.
-    found = found.groupBy("key", "copy").agg(F.sort_array(F.collect_list("start")).alias("starts"))
-    spans = found.select("key", "copy", _merged(width).alias("gone"))
+    found = found.groupBy("key", "copy").agg(F.sort_array(F.collect_list("start")).alias("starts")).select("key", "copy", _merged(width).alias("gone"))
+    found = found.unionByName(judged.where(F.size("sure") > 0).select("key", "copy", F.col("sure").alias("gone")))
+    spans = found.groupBy("key", "copy").agg(F.flatten(F.collect_list("gone")).alias("gone"))
     rows = join_small(rows, spans.withColumnRenamed("key", "of").withColumnRenamed("copy", "_copy"), (F.col("key") == F.col("of")) & (F.col("copy") == F.col("_copy")), "left")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,8 +223,10 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                 words = split_words(t)
                 kept = [] if original < k and len(words) >= width else words
                 if kept and gone is not None:
-                    edges = [0, *(x for s in gone for x in (s["a"], s["b"])), len(words)]
-                    kept = [w for a, b in zip(edges[::2], edges[1::2], strict=True) for w in words[a:b]]
+                    stays = np.ones(len(words), bool)
+                    for s in gone:
+                        stays[s["a"] : s["b"]] = False
+                    kept = list(itertools.compress(words, stays))
                 out.append((k, b" ".join(kept).decode("utf-8", "surrogatepass"), len(words), len(words) - len(kept)))
             yield pd.DataFrame(out, columns=["key", "text", "n_words", "n_removed"])
 
