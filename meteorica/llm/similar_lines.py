@@ -78,16 +78,23 @@ def _equal_lines(lines: DataFrame) -> DataFrame:
     return keyed.join(firsts, ["h", "g"]).where(place != F.col("first")).select("doc", "copy", "i")
 
 
-def _candidates(lines: DataFrame, table: bytearray, least: float) -> DataFrame:
-    """Pairs of a line and an earlier one that pass all filters."""
-    # Each step passes through a generator of one row, so that no later column works it out again.
+def _sets(lines: DataFrame, table: bytearray, least: float) -> DataFrame:
+    """(doc, copy, i, n, low, high, prefix): what the filters need to know of each line."""
+    # Words pass through a generator of one row, so that no later column works them out again.
     sets = lines.select("doc", "copy", "i", F.explode(F.array(_ordered(F.col("line"), table))).alias("words"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(least) - 1e-9).cast("int") + 1)
-    known = F.struct(size.alias("n"), _bitmap(F.col("words"), 0).alias("low"), _bitmap(F.col("words"), 1).alias("high"), prefix.alias("prefix"))
-    sets = sets.select("doc", "copy", "i", F.explode(F.array(known)).alias("s"))
-    rows = sets.select("doc", "copy", "i", "s.n", "s.low", "s.high", F.posexplode("s.prefix").alias("at", "word"))
-    a, b = rows.alias("a"), rows.alias("b")
+    words = F.col("words")
+    return materialise(sets.select("doc", "copy", "i", size.alias("n"), _bitmap(words, 0).alias("low"), _bitmap(words, 1).alias("high"), prefix.alias("prefix")))
+
+
+def _by_word(sets: DataFrame) -> DataFrame:
+    return sets.select("doc", "copy", "i", "n", "low", "high", F.posexplode("prefix").alias("at", "word"))
+
+
+def _candidates(later: DataFrame, earlier: DataFrame, least: float) -> DataFrame:
+    """Pairs of a line and an earlier one that share a word of their prefixes and pass all filters."""
+    a, b = later.alias("a"), earlier.alias("b")
     sizes = F.col("a.n") + F.col("b.n")
     need = sizes * F.lit(least / (1 + least)) - 1e-6
     differs = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
@@ -98,7 +105,20 @@ def _candidates(lines: DataFrame, table: bytearray, least: float) -> DataFrame:
         & (sizes - differs >= 2 * need)
     )
     columns = [F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "ab" for c in ("doc", "copy", "i")]
-    return a.join(b, (F.col("a.word") == F.col("b.word")) & passes).select(*columns, differs.alias("differs")).distinct()
+    return materialise(a.join(b, (F.col("a.word") == F.col("b.word")) & passes).select(*columns, differs.alias("differs")).distinct())
+
+
+def _resembling(sets: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """(doc, copy, i) of lines that resemble an earlier line.
+
+    Lines meet the first line of each of their words before all others.  Variants of one line
+    mostly resemble its first form, so a line with very many variants makes few pairs.
+    """
+    rows = _by_word(sets)
+    first = rows.groupBy("word").agg(F.min(F.struct("doc", "copy", "i", "n", "low", "high", "at")).alias("f")).select("word", "f.*")
+    gone = materialise(_verified(_candidates(rows, first, least), docs, least))
+    left = _by_word(sets.join(gone, ["doc", "copy", "i"], "left_anti"))
+    return gone.unionByName(_verified(_candidates(left, rows, least), docs, least))
 
 
 def _line_words(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -150,8 +170,8 @@ def remove_similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     rows = whole.select("doc", "copy", "text", F.lit(None).cast("array<int>").alias("gone"))
     equal = materialise(_equal_lines(_lines(rows)))
     first = _mark(rows.drop("gone"), equal)
-    pairs = materialise(_candidates(_lines(first), _count_table(_lines(first)), least))
-    gone = materialise(equal.unionByName(_verified(pairs, rows, least)))
+    sets = _sets(_lines(first), _count_table(_lines(first)), least)
+    gone = materialise(equal.unionByName(_resembling(sets, rows, least)))
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
     marked = _mark(whole, gone)
