@@ -57,7 +57,7 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     """Return ``df`` unchanged, or raise one KeyError naming every missing required column."""
     missing = missing_columns(df.columns, required)
     if missing:
-        raise KeyError(f"Missing columns in data: {missing}")
+        raise KeyError(f"the table lacks these required columns: {', '.join(missing)}")
     return df
 
 

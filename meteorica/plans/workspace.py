@@ -6,76 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteorica.session import ensure_checkpoint_dir, materialise, new_version_dir, work_root
 
-__all__ = ["default_parallelism", "ensure_checkpoint_dir", "materialise", "new_version_dir", "read_table", "spread", "work_root"]
-
-
-def default_parallelism(spark: SparkSession) -> int | None:
-    """The number of task slots the session schedules at once, when it can be known."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Spread ``df`` round-robin over ``min_partitions`` when its scan has fewer splits.
-
-    A Parquet row group is never split, so a small table stored as one row group is read
-    by a single task.  Large inputs have far more splits than task slots and pass through
-    unchanged, with no shuffle.
-    """
-    if not min_partitions:
-        return df
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(min_partitions) if splits < min_partitions else df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``data_dir``, using at least every task slot."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df, default_parallelism(spark))
-
-
-def default_parallelism(spark: SparkSession) -> int | None:
-    """The number of task slots the session schedules at once, when it can be known."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Spread ``df`` round-robin over ``min_partitions`` when its scan has fewer splits.
-
-    A Parquet row group is never split, so a small table stored as one row group is read
-    by a single task.  Large inputs have far more splits than task slots and pass through
-    unchanged, with no shuffle.
-    """
-    if not min_partitions:
-        return df
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(min_partitions) if splits < min_partitions else df
+__all__ = ["ensure_checkpoint_dir", "materialise", "new_version_dir", "read_table", "work_root"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``data_dir``, using at least every task slot."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df, default_parallelism(spark))
-
-
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: the cluster's ``spark.checkpoint.dir``.
-
-    Tables written here must be visible to every executor, so a machine-local temporary
-    folder is never used; the session must name a shared checkpoint folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    return root.rstrip("/")
+    """The Parquet table ``name`` of ``data_dir``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -27,7 +27,9 @@ def string_field(v: Column, path: str) -> Column:
 def integer_text(v: Column, path: str) -> Column:
     """A JSON string as it is, a JSON integer as its decimal digits, otherwise null."""
     t = json_type(v, path)
-    return F.when(t == "STRING", F.variant_get(v, path, "string")).when(t == "BIGINT", F.variant_get(v, path, "bigint").cast("string"))
+    return F.when(t == "STRING", F.variant_get(v, path, "string")).when(
+        (t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.variant_get(v, path, "decimal(38,0)").cast("string")
+    )
 
 
 def number_field(v: Column, path: str) -> Column:
@@ -39,9 +41,14 @@ def number_field(v: Column, path: str) -> Column:
     )
 
 
+def is_one_json_value(body: Column) -> Column:
+    """Whether nothing stands before or after a JSON value: between two others it makes three."""
+    return F.json_array_length(F.concat(F.lit("[0,"), body, F.lit(",0]"))) == 3
+
+
 def parse_object(body: Column) -> Column:
     """The body as a VARIANT when it is exactly one complete JSON object, else null."""
-    v = F.try_parse_json(body)
+    v = F.when(is_one_json_value(body), F.try_parse_json(body))
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteorica.sources.csv_lines import NA_TOKENS, null_tokens
+from meteorica.sources.json_records import is_one_json_value
 
 # CSV options that keep every value as written: white space is not trimmed, quotes inside
 # values are doubled, and every field is quoted so commas, quotes and spaces survive.
@@ -102,7 +104,7 @@ def count_decision(snapshot_rows, reported_count) -> F.Column:
 
 def reported_count(body) -> F.Column:
     """The ``count`` of the first element of a JSON array body, if an integer or digit text."""
-    v = F.try_parse_json(body)
+    v = F.when(is_one_json_value(body), F.try_parse_json(body))
     path = "$[0].count"
     t = F.schema_of_variant(F.variant_get(v, path, "variant"))
     text = F.variant_get(v, path, "string")
@@ -148,7 +150,9 @@ def snapshot_versions(spark: SparkSession, root: str) -> list[tuple[str, dt.date
     """
     try:
         rows = spark.read.parquet(f"{root.rstrip('/')}/manifest").collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(((r["version"], r["written_at"]) for r in rows), key=lambda v: v[0])
 
@@ -162,7 +166,7 @@ def _write_version(download: DataFrame, root: str, columns: Sequence[str]) -> Da
     spark = download.sparkSession
     path = _new_version(root)
     snapshot = write_snapshot(download, path, columns)
-    written_at = dt.datetime.now().replace(microsecond=0)
+    written_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     entry = spark.createDataFrame([(path, written_at)], "version string, written_at timestamp_ntz")
     entry.write.mode("append").parquet(f"{root.rstrip('/')}/manifest")
     return snapshot

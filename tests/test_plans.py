@@ -54,7 +54,7 @@ def test_cleaning_and_counting_plans(spark, small_dir):
     assert {c.split("#")[0].strip() for c in scanned.split(",")} == {"recclass", "mass", "reclat", "reclong"}
     # The search count is one aggregation pass; a shallow page is a top-k.
     assert physical_plan(search_counts(cat, "st")).count("Exchange") == 1
-    assert "TakeOrderedAndProject" in physical_plan(paginate(cat, "st", 20, 10, width=(0, 1000)))
+    assert "hashpartitioning(_pos_bucket" in physical_plan(paginate(cat, "st", 20, 10, width=(0, 1000)))
     # Cumulative density expands aggregated cells, not rows: the frame expansion sits above an aggregate.
     dens = physical_plan(spacetime.cumulative_density(cat))
     assert dens.index("Generate") < dens.rindex("HashAggregate")

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 import plain_rules as R
 from meteorica.operators.browse import table_view
 from meteorica.operators.catalogue import build_catalogue
-from meteorica.sources.csv_lines import require_file_columns, scan_csv_lenient
+from meteorica.sources.csv_lines import require_file_columns, scan_csv, scan_csv_lenient
 from meteorica.sources.exports import export_json_records, export_table_csv, read_json_records, read_table_csv
 from meteorica.sources.json_records import scan_json_records
 from meteorica.sources.snapshots import refresh_on_age, write_snapshot
-from meteorica.plans.source_jobs import ingest_snapshots, refresh_on_count
+from meteorica.plans.source_jobs import ingest_snapshots, refresh_on_count, run_ingest_snapshots
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -190,3 +190,29 @@ def test_refresh_snapshot_on_count_and_age(spark, odd_dir, scratch):
     assert action == "reload"
     _, action = refresh_snapshot_on_age(raw, f"{scratch}/empty", written)
     assert action == "load"
+
+
+def test_long_quoted_fields_are_read_whole(spark):
+    name = "x, " * 40_000
+    lines = lines_frame(spark, {("a", T0): [HEADER, f'"{name}",1,Valid,L6,5,Fell,1990,1,2']})
+    assert [r.name for r in scan_csv_lenient(lines).collect()] == [name]
+
+
+def test_strict_scan_keeps_good_files_beside_a_bad_one(spark):
+    good, bad = "Stem,1,Valid,L6,5,Fell,1990,1,2", "Stem,2,Valid,L6,5,Fell,1990,1,2,3,4"
+    lines = lines_frame(spark, {("a", T0): [HEADER, good], ("b", T0): [HEADER, good, bad]})
+    assert [(r.source, r.id) for r in scan_csv(lines).collect()] == [("a", "1")]
+
+
+@pytest.mark.parametrize("header,sources", [(HEADER, ["007"]), ("name,id", [])])
+def test_ingest_keeps_source_names_as_text_and_reads_back_no_rows(spark, scratch, header, sources):
+    lines_frame(spark, {("007", T0): [header, "Stem,1,Valid,L6,5,Fell,1990,1,2"]}).write.parquet(f"{scratch}/snapshot_lines.parquet")
+    assert [r.source for r in run_ingest_snapshots(spark, scratch).collect()] == sources
+
+
+def test_bodies_must_be_one_json_object(spark):
+    # Made-up bodies: the last two are the only right ones.
+    bodies = ['{"specimen":"a"} junk', '{"specimen":"a"}{"specimen":"b"}', '{"specimen":"a"},{"specimen":"b"}', '{"specimen":"a"}] [{"b":1}',
+              '{"specimen":"c"}', '{"specimen":"d","year":123456789012345678901}']
+    feed = spark.createDataFrame([(i, 1, T0, b) for i, b in enumerate(bodies)], "seq long, fetch_id long, fetched_at timestamp_ntz, body string")
+    assert [(r.specimen, r.year) for r in scan_json_records(feed).orderBy("seq").collect()] == [("c", None), ("d", "123456789012345678901")]
