@@ -24,8 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteorica.llm.components import connected_components
+from meteorica.llm.components import connected_components, tasks_for
 from meteorica.llm.words import MULTIPLIER, hash_words, mix, split_words, window_hashes
+from meteorica.operators.joins import join_small
 from meteorica.session import materialise
 
 RUN_WORDS = 5
@@ -115,36 +116,39 @@ def _signed(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(run, "key long, copy string, bands array<long>")
 
 
-def _pairs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs of one table of (band, node), and the rows of its large bands."""
+def _pairs(rows: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b, n) of one table of (band, node), and the rows of its large bands."""
     sizes = rows.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("least")).where("n > 1")
-    met = materialise(rows.join(sizes, "band"))
+    met = materialise(rows.join(sizes, "band").coalesce(tasks))
     # The text that most others resemble meets the most of them over all its bands.
     weight = met.groupBy("node").agg(F.sum("n").alias("weight"))
-    centre = met.join(weight, "node").groupBy("band").agg(F.max(F.struct("weight", (-F.col("node")).alias("minus"))).alias("c"))
+    centre = met.join(weight, "node").coalesce(tasks).groupBy("band").agg(F.max(F.struct("weight", (-F.col("node")).alias("minus"))).alias("c"))
     star = met.join(centre.select("band", (-F.col("c.minus")).alias("centre")), "band")
     star = star.select("node", F.explode(F.array("least", "centre")).alias("other"))
-    small = met.where(F.col("n").between(3, SMALL_BAND)).groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
-    each = small.select("nodes", F.posexplode("nodes").alias("i", "node"))
+    small = met.where(F.col("n").between(3, SMALL_BAND)).groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes")
+    each = small.coalesce(tasks).distinct().select("nodes", F.posexplode("nodes").alias("i", "node"))
     each = each.select("node", F.explode(F.slice("nodes", F.lit(1), F.col("i"))).alias("other"))
     pairs = star.unionByName(each).select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
-    return pairs.where("a > b").distinct(), met.where(F.col("n") > SMALL_BAND)
+    return pairs.where("a > b").coalesce(tasks).groupBy("a", "b").agg(F.count("*").alias("n")), met.where(F.col("n") > SMALL_BAND)
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (node, bands) that may be near copies, each once."""
+    """Pairs (a, b) of ``nodes`` (node, bands) that may be near copies, each once, and how often they met."""
+    tasks = tasks_for(BANDS * nodes.count())
+    nodes = nodes.coalesce(tasks)
     rows = nodes.select("node", "bands", F.posexplode("bands").alias("i", "band"))
-    pairs, large = _pairs(rows.select("band", "node", "i"))
-    found = materialise(pairs)
+    pairs, large = _pairs(rows.select("band", "node", "i"), tasks)
+    found = materialise(pairs.coalesce(tasks))
     length = 1
-    while length < BANDS and not large.isEmpty():
+    while length < BANDS and (left := large.count()):
         # Twice as many bands in a row: only texts that agree on all of them stay together.
         length = min(BANDS, length * 2)
+        tasks = tasks_for(left)
         run = F.slice(F.concat("bands", "bands"), F.col("i") + 1, F.lit(length))
         more = large.select("node", "i").join(nodes, "node").select(F.xxhash64("i", run).alias("band"), "node", "i")
-        pairs, large = _pairs(more)
-        found = materialise(found.unionByName(pairs).distinct())
-    return found
+        pairs, large = _pairs(more.coalesce(tasks), tasks)
+        found = found.unionByName(materialise(pairs.coalesce(tasks)))
+    return found.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -170,15 +174,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long, similarity double")
 
 
+def _groups(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """(node, component) of texts that a chain of similar pairs links.
+
+    Each text is compared with the one it met most often first.  Of the other pairs only those
+    between different groups can still change a group, so a large group costs few comparisons.
+    """
+    pairs = materialise(pairs.coalesce(tasks_for(pairs.count())))
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = materialise(join_small(rows.select("key", "text"), nodes, "key", "left_semi"))
+    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
+    groups = materialise(connected_components(_verified(best, texts, least)))
+    side = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}"))
+    placed = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    open_pairs = placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
+    links = _verified(open_pairs, texts, least).select("a", "b")
+    return connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = MIN_SIMILARITY) -> DataFrame:
     """(key, group): documents with a chain of links between them share the least id of theirs."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     rows = rows.withColumn("copy", F.concat_ws(":", F.xxhash64("text"), F.xxhash64("text", F.lit(1)), F.octet_length("text")))
     signed = materialise(_signed(rows.select("key", "copy", "text")))
     firsts = materialise(signed.where("bands is not null and key is not null").groupBy("copy").agg(F.min("key").alias("node"), F.min_by("bands", "key").alias("bands")))
-    pairs = candidates(firsts.select("node", "bands"))
-    links = _verified(pairs, rows.select("key", "text"), least)
-    groups = connected_components(links.select("a", "b"))
+    groups = _groups(candidates(firsts.select("node", "bands")), rows, least)
     of_copy = firsts.select("copy", "node").join(groups, "node", "left").select("copy", F.coalesce("component", "node").alias("group"))
     out = signed.select("key", "copy", "bands").join(of_copy, "copy", "left")
     return out.select(F.col("key").alias(key), F.when(F.col("bands").isNotNull(), F.coalesce("group", "key")).otherwise(F.col("key")).alias("group_id"))
