@@ -28,8 +28,10 @@ def run_radial_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.radial_series(catalogue_table(spark, data_dir))
 
 
-def run_timeline_by_group(spark: SparkSession, data_dir: str, width: int = 1) -> DataFrame:
-    return summaries.timeline_by_group(catalogue_table(spark, data_dir), width)
+def run_timeline_by_group(
+    spark: SparkSession, data_dir: str, width: int = 1, year_range: tuple[int, int] | None = None
+) -> DataFrame:
+    return summaries.timeline_by_group(catalogue_table(spark, data_dir), width, year_range)
 
 
 def run_timeline_by_raw_class(spark: SparkSession, data_dir: str, width: int = 1) -> DataFrame:

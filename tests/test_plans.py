@@ -9,7 +9,7 @@ import pytest
 from meteorica.operators import spacetime, summaries
 from meteorica.operators.browse import paginate, search_counts
 from meteorica.operators.catalogue import build_catalogue
-from meteorica.plans import catalogue_jobs, dashboard_jobs, request_jobs, source_jobs, view_jobs
+from meteorica.plans import catalogue_jobs, dashboard_jobs, refresh_jobs, request_jobs, source_jobs, view_jobs
 
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|PythonUDF|InPandas")
 
@@ -26,7 +26,7 @@ JOBS = [
     dashboard_jobs.run_pixel_density_frames,
     source_jobs.run_scan_csv,
     source_jobs.run_ingest_snapshots,
-    source_jobs.run_refresh_on_count,
+    refresh_jobs.run_refresh_on_count,
     source_jobs.run_samples_timeline,
     request_jobs.run_answer_request_counts,
     request_jobs.run_answer_request_pages,
