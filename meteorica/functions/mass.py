@@ -55,6 +55,20 @@ def band_ordinal_of_label(c: Column | str) -> Column:
     return expr.cast("int")
 
 
+def _two_decimals(x: Column) -> Column:
+    """``x`` with thousands separators and two decimals, rounded half-even from its binary value.
+
+    ``format_number`` starts from the shortest digits that name a double, which from about 1e15
+    aren't its exact ones; there the whole part and the hundredths are written apart.
+    """
+    size = F.abs(x)
+    whole = F.floor(size)
+    cents = F.rint((size - whole) * 100).cast("bigint")
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    parts = F.concat(sign, F.format_number(whole + F.floor(cents / 100), 0), F.lit("."), F.lpad((cents % 100).cast("string"), 2, "0"))
+    return F.when((size >= F.lit(2.0**43)) & (size < F.lit(2.0**63)), parts).otherwise(F.format_number(x, 2))
+
+
 def format_grams(c: Column | str, sep: str = " ") -> Column:
     """Mass as grams text with thousands separators and two decimals (``1,234.50 g``).
 
@@ -62,11 +76,11 @@ def format_grams(c: Column | str, sep: str = " ") -> Column:
     on the dashboard.  Rounding is half-even on the exact binary value.  Null gives Unknown.
     """
     mass = as_column(c)
-    return F.when(mass.isNull(), F.lit("Unknown")).otherwise(F.concat(F.format_number(mass, 2), F.lit(sep + "g")))
+    return F.when(mass.isNull(), F.lit("Unknown")).otherwise(F.concat(_two_decimals(mass), F.lit(sep + "g")))
 
 
 def _plain_two_decimals(x: Column) -> Column:
-    return F.regexp_replace(F.format_number(x, 2), ",", "")
+    return F.regexp_replace(_two_decimals(x), ",", "")
 
 
 def format_mass_units(c: Column | str) -> Column:
