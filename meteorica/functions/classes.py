@@ -67,14 +67,14 @@ GROUP_DESCRIPTIONS: dict[str, str] = {
     "L-type": "Low-iron ordinary chondrites, the most common stony specimens.",
     "H-type": "High-iron ordinary chondrites, rich in metal grains.",
     "LL-type": "Low-iron, low-metal ordinary chondrites.",
-    "Carbonaceous": "Primitive chondrites rich in carbon, water-bearing minerals and organics.",
+    "Carbonaceous": "Codes that start with C, such as CI, CM and CV; many hold grains older than the planets.",
     "Enstatite": "Chondrites formed under strongly reducing conditions, dominated by enstatite.",
     "Achondrite": "Igneous stony specimens from melted, differentiated parent bodies.",
-    "Iron": "Iron-nickel metal specimens, thought to come from planetesimal cores.",
-    "Mesosiderite": "Stony-iron breccias of roughly equal metal and silicate.",
+    "Iron": "Codes such as IAB and IIIAB, told apart by their nickel, gallium and germanium.",
+    "Mesosiderite": "Broken and remelted mixtures from collisions between asteroids.",
     "Martian": "Specimens ejected from Mars.",
     "Lunar": "Specimens ejected from the Moon.",
-    "Pallasite": "Stony-iron specimens of olivine crystals set in metal.",
+    "Pallasite": "Green to yellow olivine in a metal network; cut slices let light through.",
     "Unknown": "Specimens whose class is missing or unclassified.",
     "Other": "Specimens whose class fits none of the main groups.",
 }
