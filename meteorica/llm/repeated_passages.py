@@ -150,7 +150,10 @@ def _reference(texts: DataFrame, shared: DataFrame, width: int) -> tuple[dict[in
             for key, text in zip(batch["key"], batch["text"], strict=True):
                 hashes = hash_words(words := split_words(text), len(words))
                 starts = np.flatnonzero(np.isin(anchors(hashes, width), np.array(wanted[key], np.uint64)))
-                yield pd.DataFrame({"words": [hashes[a:b].view(np.int64) for a, b in _spans(starts, width)]})
+                # Only windows that follow each other directly share a passage, so that it holds no window
+                # of an anchor that an earlier document has.
+                runs = np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []
+                yield pd.DataFrame({"words": [hashes[r[0] : r[-1] + width].view(np.int64) for r in runs]})
 
     if not first:
         return {}, []
@@ -184,8 +187,7 @@ def _judged(texts: DataFrame, bitmap: np.ndarray, first: dict[int, int], passage
                     for a, b in _spans(starts, width):
                         lengths = np.array(automaton.matches(hashes[a:b].tolist()))
                         held[a + np.flatnonzero(lengths[width - 1 :] >= width)] = True
-                    # A window of the reference has its anchor's first document as its own first.
-                    held[np.setdiff1d(np.flatnonzero(held), starts, assume_unique=True)] = False
+                    # Every window of the reference stands in its anchor's first document, which is so its own first.
                     sure = np.flatnonzero(held & (firsts[place] < key))
                     open_ &= ~held
                 left = np.flatnonzero(open_)
