@@ -11,9 +11,10 @@ Three steps keep the work in proportion to the input:
 2. Around the anchors that most documents share, the passages of their first documents form the
    reference.  A suffix automaton of it is sent to every task, documents stream through it, and
    its matching statistics show every stretch of at least a window that the reference holds.
-   The number of these anchors is fixed, and with it the automaton's size.
-3. The other windows with a shared anchor are rarer.  The first document of each is found by a
-   distributed minimum over the windows' hashes.
+   The number of these anchors and of the windows kept for each is fixed, and with it the
+   automaton's size.
+3. The first document of all other windows with a shared anchor is found by a distributed
+   minimum over the windows' hashes.
 
 Equal texts are compared once.  Null texts have no words; texts shorter than a window lose
 nothing.  Rows that repeat an id don't remove each other's words.
@@ -149,7 +150,11 @@ def _reference(texts: DataFrame, shared: DataFrame, width: int) -> tuple[dict[in
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"], strict=True):
                 hashes = hash_words(words := split_words(text), len(words))
-                starts = np.flatnonzero(np.isin(anchors(hashes, width), np.array(wanted[key], np.uint64)))
+                own = anchors(hashes, width)
+                starts = np.flatnonzero(np.isin(own, np.array(wanted[key], np.uint64)))
+                # Each different window once, and for each anchor as many as can lie around one place.
+                starts = starts[np.sort(np.unique(window_hashes(hashes, width)[starts], return_index=True)[1])]
+                starts = starts[pd.Series(starts).groupby(own[starts]).cumcount().to_numpy() <= width - width // 2]
                 # Only windows that follow each other directly share a passage, so that it holds no window
                 # of an anchor that an earlier document has.
                 runs = np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []
