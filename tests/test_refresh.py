@@ -6,6 +6,8 @@ import datetime as dt
 
 from meteorica.operators import summaries
 from meteorica.plans.refresh_jobs import run_refresh_catalogue, run_refresh_on_count
+from meteorica.plans.source_jobs import run_refresh_on_age
+from meteorica.session import work_root
 
 T0 = dt.datetime(2025, 1, 1)
 HEADER = "name,id,nametype,recclass,mass,fall,year,reclat,reclong,geolocation"
@@ -47,3 +49,17 @@ def test_refresh_takes_only_sound_downloads(spark, scratch):
 def test_timeline_within_a_range_of_years(spark):
     years = spark.createDataFrame([(1899, "Iron"), (1900, "Iron"), (1950, "Iron"), (1951, "Iron"), (None, "Iron")], "year int, recclass_clean string")
     assert {r.year_bin for r in summaries.timeline_by_group(years, 1, (1900, 1950)).collect()} == {1900, 1950}
+
+
+def test_stale_samples_are_fetched_anew(spark, scratch):
+    # Made up for the test: a repeated and a malformed body.
+    bodies = [(10, '{"year": 1990}'), (11, '{"year": 1990}'), (12, '{"year": ')]
+    feed = spark.createDataFrame([(0, 4, T0, "{}")], "seq long, fetch_id long, fetched_at timestamp_ntz, body string")
+    feed.write.parquet(f"{scratch}/sample_feed.parquet")
+    spark.createDataFrame(bodies, "seq long, body string").write.parquet(f"{scratch}/sample_downloads.parquet")
+    stale = T0 + dt.timedelta(hours=48)
+    landed = lambda now: [tuple(r)[1:] for r in run_refresh_on_age(spark, scratch, now).collect()]
+    assert landed(T0 + dt.timedelta(hours=47)) == [(47.0, "keep", 0)]
+    assert [r[1:] for r in landed(stale)] == [("reload", 3)]
+    fetches = spark.read.parquet(f"{work_root(spark)}/meteorica/sample_fetches/*").where("fetch_id = 5")
+    assert sorted(map(tuple, fetches.collect())) == [(seq, 5, stale, body) for seq, body in bodies]
