@@ -11,6 +11,12 @@ with the central and the least document of the band, and in small bands with all
 bands are cut further by the bands that follow.  Exact overlap decides on every candidate, and
 linked documents form groups.
 
+In large bands that leaves pairs uncompared.  Documents that large bands connect are a family, and
+the runs that most of a family hold are its core.  Two near copies either share a difference from
+the core, a run missing or a run added, or both are near copies of the family's document that is
+closest to the core.  So that document meets all others, and then documents of different groups
+that share one of their rarest differences meet.
+
 Equal texts are one document throughout.  Texts without a word, null ones too, are alone.  Texts
 of fewer than five words are one run.  Rows that repeat an id count as one document.
 """
@@ -21,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteorica.llm.components import connected_components, tasks_for
@@ -132,13 +138,17 @@ def _pairs(rows: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
     return pairs.where("a > b").coalesce(tasks).groupBy("a", "b").agg(F.count("*").alias("n")), met.where(F.col("n") > SMALL_BAND)
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (node, bands) that may be near copies, each once, and how often they met."""
+def candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs of ``nodes`` (node, bands), and links (a, b) that connect each large band.
+
+    The pairs (a, b, n) come once each, with how often they met.
+    """
     tasks = tasks_for(BANDS * nodes.count())
     nodes = nodes.coalesce(tasks)
     rows = nodes.select("node", "bands", F.posexplode("bands").alias("i", "band"))
     pairs, large = _pairs(rows.select("band", "node", "i"), tasks)
     found = materialise(pairs.coalesce(tasks))
+    families = large.select(F.col("node").alias("a"), F.col("least").alias("b"))
     length = 1
     while length < BANDS and (left := large.count()):
         # Twice as many bands in a row: only texts that agree on all of them stay together.
@@ -148,7 +158,7 @@ def candidates(nodes: DataFrame) -> DataFrame:
         more = large.select("node", "i").join(nodes, "node").select(F.xxhash64("i", run).alias("band"), "node", "i")
         pairs, large = _pairs(more.coalesce(tasks), tasks)
         found = found.unionByName(materialise(pairs.coalesce(tasks)))
-    return found.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return found.groupBy("a", "b").agg(F.sum("n").alias("n")), families
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -192,13 +202,92 @@ def _groups(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     return connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
+def _differences(members: DataFrame, cores: DataFrame, least: float) -> DataFrame:
+    """How each text of ``members`` (family, node, runs) differs from its family's core.
+
+    With m runs of the core and a others, two texts of scores m - least * a that share k differences
+    are similar if and only if the scores' sum and (1 + least) * k reach (1 + least) * the core's size.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for runs, core in zip(batch["runs"], batch["core"], strict=True):
+                core = np.zeros(0, np.int64) if core is None else core
+                added, missing = np.setdiff1d(runs, core), np.setdiff1d(core, runs)
+                score = len(core) - len(missing) - least * len(added)
+                rows.append((score, len(core), np.r_[added, ~missing]))
+            yield batch[["family", "node"]].join(pd.DataFrame(rows, columns=["score", "core_size", "differences"], index=batch.index))
+
+    joined = join_small(members, cores, "family", "left").select("family", "node", "runs", "core")
+    return materialise(joined.mapInPandas(run, "family long, node long, score double, core_size long, differences array<long>"))
+
+
+def _numbered_runs(texts: DataFrame) -> DataFrame:
+    """``texts`` with the set of their runs in place of the text; a run's repeats count as further runs."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for hashes, counts in map(bag, batch["text"]):
+                turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                found.append(mix(np.repeat(hashes, counts) + turn.astype(np.uint64) * MULTIPLIER).view(np.int64))
+            yield batch[["family", "node"]].assign(runs=found)
+
+    return texts.select("family", "node", "text").mapInPandas(run, "family long, node long, runs array<long>")
+
+
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their present group."""
+    return members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _linked(groups: DataFrame, links: DataFrame) -> DataFrame:
+    return materialise(connected_components(links.select("a", "b").unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
+
+
+def _completed(groups: DataFrame, families: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """``groups`` with the links that comparing all pairs of every family would add."""
+    groups = materialise(groups)
+    placed = materialise(_placed(connected_components(families).withColumnRenamed("component", "family"), groups))
+    several = placed.groupBy("family").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("size")).where("lo < hi").select("family", "size")
+    members = materialise(join_small(placed.select("family", "node"), several, "family"))
+    if members.isEmpty():
+        return groups
+    texts = materialise(join_small(rows.select("key", "text"), members.select(F.col("node").alias("key"), "family"), "key").withColumnRenamed("key", "node"))
+    runs = materialise(_numbered_runs(texts))
+    held = runs.select("family", F.explode("runs").alias("run")).groupBy("family", "run").agg(F.count("*").alias("n"))
+    cores = join_small(held, several, "family").where("2 * n > size").groupBy("family").agg(F.collect_list("run").alias("core"))
+    found = _differences(runs, cores, least).withColumn("row", F.monotonically_increasing_id())
+    closest = found.groupBy("family").agg(F.max_by("node", F.struct("score", -F.col("node"))).alias("closest"), F.max("score").alias("best"))
+    closest = materialise(closest)
+    texts = texts.select(F.col("node").alias("key"), "text")
+    star = join_small(found, closest, "family").where("node != closest").select(F.col("node").alias("a"), F.col("closest").alias("b")).distinct()
+    groups = _linked(groups, _verified(star, texts, least))
+
+    # A text needs ``need`` shared differences at least, so one of them is among its rarest size - need + 1.
+    need = F.greatest(F.lit(1), F.ceil(F.col("core_size") - (F.col("score") + F.col("best")) / (1 + least) - 1e-6))
+    each = join_small(found, closest, "family").withColumn("first", F.size("differences") - need + 1).where("first > 0")
+    each = materialise(each.select("row", "family", "node", "first", F.explode("differences").alias("difference")))
+    common = each.groupBy("family", "difference").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("row").orderBy("n", "difference")
+    rare = each.join(common, ["family", "difference"]).withColumn("place", F.row_number().over(order)).where("place <= first and n > 1")
+    rare = materialise(_placed(rare.select("family", "difference", "node"), groups))
+    open_ = rare.groupBy("family", "difference").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("family", "difference")
+    rare = materialise(rare.join(open_, ["family", "difference"], "left_semi"))
+    side = lambda s: rare.select("family", "difference", F.col("node").alias(s), F.col("component").alias(f"of_{s}"))
+    pairs = side("a").join(side("b"), ["family", "difference"]).where("a > b and of_a != of_b").select("a", "b").distinct()
+    return _linked(groups, _verified(pairs, texts, least))
+
+
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = MIN_SIMILARITY) -> DataFrame:
     """(key, group): documents with a chain of links between them share the least id of theirs."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     rows = rows.withColumn("copy", F.concat_ws(":", F.xxhash64("text"), F.xxhash64("text", F.lit(1)), F.octet_length("text")))
     signed = materialise(_signed(rows.select("key", "copy", "text")))
     firsts = materialise(signed.where("bands is not null and key is not null").groupBy("copy").agg(F.min("key").alias("node"), F.min_by("bands", "key").alias("bands")))
-    groups = _groups(candidates(firsts.select("node", "bands")), rows, least)
+    pairs, families = candidates(firsts.select("node", "bands"))
+    groups = _completed(_groups(pairs, rows, least), families, rows, least)
     of_copy = firsts.select("copy", "node").join(groups, "node", "left").select("copy", F.coalesce("component", "node").alias("group"))
     out = signed.select("key", "copy", "bands").join(of_copy, "copy", "left")
     return out.select(F.col("key").alias(key), F.when(F.col("bands").isNotNull(), F.coalesce("group", "key")).otherwise(F.col("key")).alias("group_id"))
