@@ -68,8 +68,11 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     repeats = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
     ratio = len(data) / len(compressor.compress(data))
-    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, max(1, len(data) - CHUNK_BYTES // 2), CHUNK_BYTES)]
-    bad = sum(not within_band(len(c) / len(compressor.compress(c)), len(c)) for c in chunks) / len(chunks) if len(chunks) > 1 else 0.0
+    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
+    good = [within_band(len(c) / len(compressor.compress(c)), len(c)) for c in chunks] if len(chunks) > 1 else [True]
+    if len(chunks) > 1 and good[-1] and len(chunks[-1]) <= CHUNK_BYTES // 2:
+        good.pop()  # a short good end doesn't make up for a bad chunk
+    bad = good.count(False) / len(good)
     kept = not failed and within_band(ratio, len(data)) and bad <= MAX_BAD_CHUNKS
     word_chars = len(text) - sum(map(text.count, _SPACE))
     return len(words), word_chars, sum(map(text.count, _SYMBOLS)), len(lines) - len(set(lines)), repeats, ratio, bad, failed, kept
