@@ -86,9 +86,9 @@ def context(text: str, start: int, end: int) -> str:
 
 def mentions(text: str, base: list[Span]) -> list[tuple[str, str, int, int, bool]]:
     """(context, string, start, end, whether it is a seed) of the identifier-like strings."""
-    if not _DIGIT.search(text):
-        return []
     found = [(context(text, s, e), text[s:e].lower(), s, e, True) for _, s, e in base]
+    if not _DIGIT.search(text):
+        return found
     taken = sorted((s, e) for _, s, e in base)
     k = 0
     for m in _STRING.finditer(text):
