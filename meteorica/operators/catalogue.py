@@ -21,6 +21,7 @@ from meteorica.functions import (
     mass_category,
     parse_year,
 )
+from meteorica.operators.positions import key_at
 
 # Columns a download must have before it can be cleaned, in the order they are reported.
 REQUIRED_COLUMNS: tuple[str, ...] = ("name", "mass", "year", "reclat", "reclong", "recclass")
@@ -87,6 +88,19 @@ def convert_once(df: DataFrame, columns: dict) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in names], F.inline(F.array(struct)))
 
 
+def with_labels(records: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """``records`` with converted ``mass`` and ``year``, and the columns derived from them and the class."""
+    return records.withColumns(
+        {
+            "recclass_clean": classify(F.col("recclass"), rules),
+            "mass_category": mass_category(F.col("mass")),
+            "century": century_label(F.col("year")),
+            "mass_formatted": format_grams(F.col("mass"), " "),
+            "year_formatted": format_year(F.col("year")),
+        }
+    )
+
+
 def clean_records(df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """Convert, classify, drop incomplete rows and add the label columns.
 
@@ -99,20 +113,7 @@ def clean_records(df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
         df.withColumns(missing_text),
         {c: coerce_number(F.col(c)) for c in COMPLETE_COLUMNS},
     )
-    kept = drop_incomplete(converted)
-    return kept.withColumns(
-        {
-            "year": parse_year(F.col("year")),
-            "recclass_clean": classify(F.col("recclass"), rules),
-        }
-    ).withColumns(
-        {
-            "mass_category": mass_category(F.col("mass")),
-            "century": century_label(F.col("year")),
-            "mass_formatted": format_grams(F.col("mass"), " "),
-            "year_formatted": format_year(F.col("year")),
-        }
-    )
+    return with_labels(drop_incomplete(converted).withColumn("year", parse_year(F.col("year"))), rules)
 
 
 def build_catalogue(raw: DataFrame, rules=DEFAULT_RULES, key: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -156,8 +157,11 @@ def catalogue_counts(raw: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 
 
 def cap_rows(raw: DataFrame, n: int = 50000, order_by: str = "row_id") -> DataFrame:
-    """The ``n`` first rows in delivery order (``order_by``), every column unchanged.
+    """The ``n`` first rows in delivery order (``order_by``, a unique key), every column unchanged.
 
-    Planned as a top-n (TakeOrderedAndProject): each partition keeps at most ``n`` rows.
+    The key of the last of them is found from counts; the rest is a filter that reaches the scan.
     """
-    return raw.orderBy(F.col(order_by).asc()).limit(n)
+    if n <= 0:
+        return raw.limit(0)
+    last = key_at(raw, order_by, n - 1)
+    return raw if last is None else raw.where(F.col(order_by) <= F.lit(last))

@@ -128,7 +128,7 @@ def pixel_density_frames(
         .alias("cell_lon"),
     )
     per_bin = screen.groupBy("year_bin", "cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("n"))
-    cumulative = spacetime.cumulative_density_from_counts(per_bin, width)
+    cumulative = spacetime.cumulative_density_from_counts(per_bin)
     smoothed = (
         spacetime.smooth_cells(cumulative.select("frame_bin", "cell_lat", "cell_lon", "n"), 1, keys=("frame_bin",))
         .withColumnRenamed("cell_lat", "cell_x")

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meteorica.operators import display, spacetime, summaries
-from meteorica.plans.catalogue_jobs import catalogue_table, raw_table
+from meteorica.operators import display, pairing, spacetime, summaries
+from meteorica.operators.catalogue import has_rows
+from meteorica.operators.samples import samples_catalogue, samples_timeline
+from meteorica.plans.catalogue_jobs import catalogue_table, raw_table, write_catalogue
+from meteorica.plans.source_jobs import DEFAULT_NOW, refresh_samples
+from meteorica.plans.workspace import new_version_dir, read_table
 
 
 def run_class_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +93,26 @@ def run_pixel_density_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return display.pixel_density_frames(catalogue_table(spark, data_dir))
 
 
+def run_pairing_groups(spark: SparkSession, data_dir: str, distance: float = pairing.PAIRING_KM) -> DataFrame:
+    """Specimens that probably belong to one fall: of one class, linked by finds at most ``distance`` km apart."""
+    return pairing.pairing_groups(catalogue_table(spark, data_dir), distance)
+
+
 class EmptyCatalogueError(RuntimeError):
     """Raised when the dashboard is asked for over a catalogue with no rows."""
 
 
+def write_charts(charts: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each chart's table under ``out_dir`` and return ``(chart, rows)`` per table."""
+    spark = next(iter(charts.values())).sparkSession
+    counts = []
+    for chart, table in charts.items():
+        path = f"{out_dir}/{chart}"
+        table.write.mode("errorifexists").parquet(path)
+        counts.append((chart, spark.read.schema(table.schema).parquet(path).count()))
+    return spark.createDataFrame(counts, "chart string, rows bigint")
+
+
 def build_dashboard(catalogue: DataFrame, out_dir: str) -> DataFrame:
     """Write the four chart tables under ``out_dir`` and return ``(chart, rows)`` per table.
 
@@ -98,28 +121,48 @@ def build_dashboard(catalogue: DataFrame, out_dir: str) -> DataFrame:
     cleaning the download four times; each chart is then one aggregation (the map is a
     projection).
     """
-    from meteorica.operators.catalogue import has_rows
-
     if not has_rows(catalogue).first()["has_rows"]:
         raise EmptyCatalogueError("the catalogue has no rows; the dashboard is not built")
-    spark = catalogue.sparkSession
-    catalogue.write.mode("errorifexists").parquet(f"{out_dir}/catalogue")
-    catalogue = spark.read.parquet(f"{out_dir}/catalogue")
+    catalogue = write_catalogue(catalogue, f"{out_dir}/catalogue")
     charts = {
         "radial": summaries.radial_series(catalogue),
         "timeline": summaries.timeline_by_group(catalogue, 1),
         "map": summaries.map_points(catalogue),
         "density": spacetime.cumulative_density(catalogue),
     }
-    counts = []
-    for chart, table in charts.items():
-        path = f"{out_dir}/{chart}"
-        table.write.mode("errorifexists").parquet(path)
-        counts.append((chart, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "chart string, rows bigint")
+    return write_charts(charts, out_dir)
 
 
 def run_build_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    from meteorica.plans.workspace import new_version_dir
-
     return build_dashboard(catalogue_table(spark, data_dir), new_version_dir(spark, "dashboard"))
+
+
+def build_samples_dashboard(feed: DataFrame, out_dir: str) -> DataFrame:
+    """Write the cleaned samples and the second source's chart tables under ``out_dir``; return the samples.
+
+    The timeline counts all samples by raw class; the other charts show those with a mass and a place.
+    """
+    samples = samples_catalogue(feed)
+    samples.write.mode("errorifexists").parquet(f"{out_dir}/catalogue")
+    samples = feed.sparkSession.read.schema(samples.schema).parquet(f"{out_dir}/catalogue")
+    charts = {
+        "timeline": samples_timeline(feed),
+        "radial": summaries.radial_series(samples),
+        "map": summaries.map_points(samples.withColumn("fall", F.lit(None).cast("string")), "sample_id"),
+        "density": spacetime.cumulative_density(samples),
+    }
+    write_charts(charts, out_dir)
+    return samples
+
+
+def run_build_samples_catalogue(
+    spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW, max_age_hours: float = 48.0
+) -> DataFrame:
+    """Fetch the second source's samples anew when they are stale, then build its catalogue and charts.
+
+    A fetch is landed first and then read from where it was landed, beside the earlier ones.
+    """
+    feed = read_table(spark, data_dir, "sample_feed")
+    _, landed = refresh_samples(spark, data_dir, now, max_age_hours)
+    feed = feed if landed is None else feed.unionByName(landed)
+    return build_samples_dashboard(feed, new_version_dir(spark, "samples_dashboard")).drop("sample_id")

@@ -13,6 +13,7 @@ from meteorica.plans.source_jobs import ingest_snapshots, lines_table, refresh_o
 from meteorica.plans.workspace import new_version_dir, read_table
 from meteorica.session import materialise
 from meteorica.sources.csv_lines import record_counts
+from meteorica.sources.snapshots import wall_clock
 
 
 def refresh_snapshots(lines: DataFrame, probes: DataFrame, downloads: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -26,7 +27,7 @@ def refresh_snapshots(lines: DataFrame, probes: DataFrame, downloads: DataFrame,
     """
     spark = lines.sparkSession
     decided = materialise(refresh_on_count(lines, probes))
-    landed_at = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    landed_at = wall_clock(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     fresh = downloads.select("line_id", "source", landed_at.alias("written_at"), "line_no", "text")
     usable = record_counts(fresh).where("n_over_long = 0").select("source", F.col("n_records").alias("_fresh_rows"))
     wanted = decided.where(F.col("action").isin("load", "reload")).select("source")

@@ -120,10 +120,14 @@ def newest_probes(probes: DataFrame) -> DataFrame:
     return newest.select("source", reported_count(F.col("_p.body")).alias("reported_count"))
 
 
+def wall_clock(moment: dt.datetime) -> F.Column:
+    """``moment`` as written, whatever the time zones of the session and the process."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def age_decision(newest_fetched_at, now: dt.datetime, max_age_hours: float = 48.0) -> tuple[F.Column, F.Column]:
     """``(age_hours, action)``: ``load`` with nothing landed, ``reload`` from ``max_age_hours``."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
-    age_hours = F.timestamp_diff("MICROSECOND", newest_fetched_at, now_lit).cast("double") / F.lit(3.6e9)
+    age_hours = F.timestamp_diff("MICROSECOND", newest_fetched_at, wall_clock(now)).cast("double") / F.lit(3.6e9)
     action = (
         F.when(newest_fetched_at.isNull(), F.lit("load"))
         .when(age_hours >= F.lit(float(max_age_hours)), F.lit("reload"))

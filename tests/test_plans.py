@@ -7,7 +7,7 @@ import re
 import pytest
 
 from meteorica.operators import spacetime, summaries
-from meteorica.operators.browse import paginate, search_counts
+from meteorica.operators.browse import search_counts
 from meteorica.operators.catalogue import build_catalogue
 from meteorica.plans import catalogue_jobs, dashboard_jobs, refresh_jobs, request_jobs, source_jobs, view_jobs
 
@@ -21,6 +21,7 @@ JOBS = [
     dashboard_jobs.run_class_mass_counts,
     dashboard_jobs.run_timeline_by_group,
     dashboard_jobs.run_cumulative_frames,
+    dashboard_jobs.run_pairing_groups,
     dashboard_jobs.run_cumulative_density,
     dashboard_jobs.run_density_grid_smoothed,
     dashboard_jobs.run_pixel_density_frames,
@@ -30,6 +31,7 @@ JOBS = [
     source_jobs.run_samples_timeline,
     request_jobs.run_answer_request_counts,
     request_jobs.run_answer_request_pages,
+    request_jobs.run_answer_request_pages_deep,
 ]
 
 
@@ -52,9 +54,13 @@ def test_cleaning_and_counting_plans(spark, small_dir):
     assert plan.count("Exchange") == 1 and "partial_count" in plan
     scanned = plan.split("FileScan parquet [")[1].split("]")[0]
     assert {c.split("#")[0].strip() for c in scanned.split(",")} == {"recclass", "mass", "reclat", "reclong"}
-    # The search count is one aggregation pass; a shallow page is a top-k.
+    # The search count is one aggregation pass.
     assert physical_plan(search_counts(cat, "st")).count("Exchange") == 1
-    assert "hashpartitioning(_pos_bucket" in physical_plan(paginate(cat, "st", 20, 10, width=(0, 1000)))
     # Cumulative density expands aggregated cells, not rows: the frame expansion sits above an aggregate.
     dens = physical_plan(spacetime.cumulative_density(cat))
     assert dens.index("Generate") < dens.rindex("HashAggregate")
+
+
+def test_rows_are_capped_by_a_filter_that_reaches_the_scan(spark, small_dir):
+    plan = physical_plan(catalogue_jobs.run_cap_rows(spark, small_dir, 100))
+    assert "Exchange" not in plan and "LessThanOrEqual(row_id" in plan

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+
+from pyspark.sql import functions as F
 
 from meteorica.operators import summaries
 from meteorica.plans.refresh_jobs import run_refresh_catalogue, run_refresh_on_count
 from meteorica.plans.source_jobs import run_refresh_on_age
 from meteorica.session import work_root
+from meteorica.sources.snapshots import refresh_on_age
 
 T0 = dt.datetime(2025, 1, 1)
 HEADER = "name,id,nametype,recclass,mass,fall,year,reclat,reclong,geolocation"
@@ -54,12 +58,24 @@ def test_timeline_within_a_range_of_years(spark):
 def test_stale_samples_are_fetched_anew(spark, scratch):
     # Made up for the test: a repeated and a malformed body.
     bodies = [(10, '{"year": 1990}'), (11, '{"year": 1990}'), (12, '{"year": ')]
-    feed = spark.createDataFrame([(0, 4, T0, "{}")], "seq long, fetch_id long, fetched_at timestamp_ntz, body string")
+    last = time.time_ns()  # the folder of fetches may hold those of earlier runs
+    feed = spark.createDataFrame([(0, last, T0, "{}")], "seq long, fetch_id long, fetched_at timestamp_ntz, body string")
     feed.write.parquet(f"{scratch}/sample_feed.parquet")
     spark.createDataFrame(bodies, "seq long, body string").write.parquet(f"{scratch}/sample_downloads.parquet")
     stale = T0 + dt.timedelta(hours=48)
     landed = lambda now: [tuple(r)[1:] for r in run_refresh_on_age(spark, scratch, now).collect()]
     assert landed(T0 + dt.timedelta(hours=47)) == [(47.0, "keep", 0)]
     assert [r[1:] for r in landed(stale)] == [("reload", 3)]
-    fetches = spark.read.parquet(f"{work_root(spark)}/meteorica/sample_fetches/*").where("fetch_id = 5")
-    assert sorted(map(tuple, fetches.collect())) == [(seq, 5, stale, body) for seq, body in bodies]
+    fetches = spark.read.parquet(f"{work_root(spark)}/meteorica/sample_fetches/*").where(F.col("fetch_id") == last + 1)
+    assert sorted(map(tuple, fetches.collect())) == [(seq, last + 1, stale, body) for seq, body in bodies]
+
+
+def test_age_does_not_depend_on_the_time_zone(spark):
+    feed = spark.createDataFrame([(0, 0, T0, "{}")], "seq long, fetch_id long, fetched_at timestamp_ntz, body string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert refresh_on_age(feed, T0 + dt.timedelta(hours=47)).first()[1:] == (47.0, "keep")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
