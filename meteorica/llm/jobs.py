@@ -6,10 +6,14 @@ and ``pages.parquet``, and returns its whole result.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteorica.llm import (
+    clustering,
+    contamination,
     language_id,
     near_copies,
     neighbours,
@@ -20,9 +24,13 @@ from meteorica.llm import (
     similar_lines,
     source_mixing,
     warc,
+    whitening,
 )
 from meteorica.session import materialise, new_version_dir
 
+# Reference SQL for contaminated_documents.
+CONTAMINATED_DOCUMENTS_SQL = Path(__file__).with_name("contaminated_documents.sql").read_text()
+
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 NEIGHBOURS = 5
@@ -105,3 +113,20 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out))
     found = language_id.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and which items those are."""
+    found = contamination.find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds from eight seeded centroids."""
+    return clustering.cluster(read(spark, data_dir, "embeddings"))

@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteorica.llm.components import connected_components, tasks_for
+from meteorica.operators.components import connected_components, tasks_for
 from meteorica.llm.words import MULTIPLIER, hash_words, mix, split_words, window_hashes
 from meteorica.operators.joins import join_small
 from meteorica.session import materialise
