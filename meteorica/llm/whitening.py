@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteorica.llm.vectors import is_finite, matrix, scaled, summed
+from meteorica.operators.components import tasks_for
 from meteorica.session import materialise
 
 COMPONENTS = 16
 STEPS = 64
 SHIFT = 1_000_000
+# Whole-number components are smaller than this, so that products of as many as a task adds up fit 64 bits.
+MAX_COMPONENT = 2**21
 EPSILON = np.finfo(float).eps
 # Rows multiplied at once; float products of them stay exact, see ``_products``.
 BLOCK_ROWS = 1024
@@ -159,13 +162,15 @@ def whiten(
     ``explained`` is a component's share of all variance.
     """
     usable = vectors.where((F.size(vector) > 0) & is_finite(F.col(vector)))
-    points = materialise(usable.select(F.col(key).alias("id"), F.transform(scaled(F.col(vector), steps), lambda x: x + shift).alias("x")))
+    points = materialise(usable.select(F.col(key).alias("id"), F.transform(scaled(F.col(vector), steps, MAX_COMPONENT), lambda x: x + shift).alias("x")))
     schema = T.StructType([points.schema["id"], *(T.StructField(c, t) for c, t in (("deviation", T.LongType()), ("whitened", T.ArrayType(T.DoubleType()))))])
     length = points.groupBy(F.size("x").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
     width = length["width"] if length else 1
     points = points.where(F.size("x") == width)
     fit = materialise(points.select("x").distinct())
     n = fit.count()
+    # Each task hands on a matrix of sums: their number follows the rows, not the partitions.
+    fit = fit.coalesce(tasks_for(n))
     axes, explained, error = np.zeros((width, 0)), [], 0.0
     totals = [0] * width
     if n > 1:
