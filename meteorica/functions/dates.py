@@ -16,6 +16,10 @@ US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5]
 # A bare four-digit year, read as 1 January of that year.
 BARE_YEAR = r"^[0-9]{4}$"
 
+# The form of nearly all delivered dates: midnight of a day that every month has.  Within the
+# years that are supported as a whole, its first four digits are the answer.
+MIDNIGHT = r"^[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])T00:00:00\.000$"
+
 # The supported (bounded) date range, the span of nanosecond timestamps, and the first
 # readable day (year 1) of the unbounded reading.
 BOUNDED_FIRST_DATE = dt.date(1677, 9, 22)
@@ -59,7 +63,11 @@ def parse_date(c: Column | str, bounded: bool = True) -> Column:
 
 def parse_year(c: Column | str, bounded: bool = True) -> Column:
     """Calendar year of ISO, US-style or bare-year date text, as an int (see :func:`parse_date`)."""
-    return F.year(parse_date(c, bounded)).cast("int")
+    raw = as_column(c)
+    digits = raw.substr(1, 4)
+    first, last = (str(BOUNDED_FIRST_DATE.year + 1), str(BOUNDED_LAST_DATE.year - 1)) if bounded else ("0001", "9999")
+    year = F.when(raw.rlike(MIDNIGHT) & digits.between(first, last), digits.cast("int"))
+    return year.otherwise(F.year(parse_date(raw, bounded)).cast("int"))
 
 
 def year_bin(year: Column | str, width: int = 5) -> Column:

@@ -59,14 +59,19 @@ def _two_decimals(x: Column) -> Column:
     """``x`` with thousands separators and two decimals, rounded half-even from its binary value.
 
     ``format_number`` starts from the shortest digits that name a double, which from about 1e15
-    aren't its exact ones; there the whole part and the hundredths are written apart.
+    aren't its exact ones; there the whole part and the hundredths are written apart.  From 2^63
+    on, doubles are whole numbers, put together exactly from two halves.
     """
     size = F.abs(x)
     whole = F.floor(size)
     cents = F.rint((size - whole) * 100).cast("bigint")
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
     parts = F.concat(sign, F.format_number(whole + F.floor(cents / 100), 0), F.lit("."), F.lpad((cents % 100).cast("string"), 2, "0"))
-    return F.when((size >= F.lit(2.0**43)) & (size < F.lit(2.0**63)), parts).otherwise(F.format_number(x, 2))
+    half = F.lit(2.0**60)
+    upper = F.floor(size / half).cast("decimal(19,0)")
+    exact = upper * F.lit(2**60).cast("decimal(19,0)") + (size % half).cast("bigint").cast("decimal(19,0)")
+    plain = F.when((size < F.lit(2.0**43)) | (size >= F.lit(1e37)), F.format_number(x, 2))
+    return plain.when(size < F.lit(2.0**63), parts).otherwise(F.concat(sign, F.format_number(exact, 2)))
 
 
 def format_grams(c: Column | str, sep: str = " ") -> Column:

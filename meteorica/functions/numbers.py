@@ -12,12 +12,19 @@ from meteorica.functions.text import as_column, strip_whitespace
 NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# The form of nearly all delivered numbers.  It has no white space to remove and can't overflow,
+# so one test and one conversion are enough.
+PLAIN_NUMBER = r"^-?[0-9]{1,15}(\.[0-9]{1,15})?$"
+
+
 def coerce_number(c: Column | str) -> Column:
     """Read numeric text as a double; anything that is not a plain decimal number is null.
 
     White space around the number is ignored.  A number too large for a double (such as
     ``1e400``) is null rather than infinity, so every non-null result is finite.
     """
-    text = strip_whitespace(as_column(c))
+    raw = as_column(c)
+    text = strip_whitespace(raw)
     value = F.when(text.rlike(NUMBER_SHAPE), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    any_form = F.when(F.abs(value) < F.lit(float("inf")), value)
+    return F.when(raw.rlike(PLAIN_NUMBER), raw.try_cast("double")).otherwise(any_form)
