@@ -140,3 +140,35 @@ def pixel_density_frames(
             & F.col("cell_y").between(0, MAP_HEIGHT_PX // radius_px - 1)
         )
     return smoothed.select("frame_bin", "cell_x", "cell_y", F.col("density").cast("bigint").alias("density"))
+
+
+# Zoom levels of the thinned map, and its squares along each side at zoom 0; they double with each zoom.
+LAST_ZOOM = 16
+SQUARES_AT_ZOOM_0 = 32
+
+
+def _map_square(squares: int) -> tuple[Column, Column]:
+    """(column, row) of a place among ``squares`` by ``squares`` equal squares of the Web Mercator world."""
+    column = F.pmod(F.floor(squares * (F.col("reclong") + 180) / 360), F.lit(squares))
+    down = 0.5 - F.log(F.tan(math.pi / 4 + F.col("reclat") * (math.pi / 360))) / (2 * math.pi)
+    inside = F.greatest(F.least(F.floor(squares * down), F.lit(squares - 1)), F.lit(0))
+    edge = F.when(F.col("reclat") > MERCATOR_MAX_LAT, 0).when(F.col("reclat") < -MERCATOR_MAX_LAT, squares - 1)
+    return column.alias("column"), edge.otherwise(inside).cast("bigint").alias("row")
+
+
+def map_detail_levels(catalogue: DataFrame, key: str = "row_id") -> DataFrame:
+    """(key, min_zoom): the lowest zoom level at which each specimen's marker is shown, else null.
+
+    At each zoom every occupied square of the map shows its heaviest specimen, of equal ones that
+    with the least key.  Squares lie inside those of the zoom before, so only specimens shown at the
+    last zoom can be shown at all, and they alone compete at the others.  Both rounds are maxima,
+    combined before the shuffle, so a square that holds a third of all specimens is no burden.
+    """
+    best = F.max(F.struct("mass", (-F.col(key)).alias("least"))).alias("best")
+    column, row = _map_square(SQUARES_AT_ZOOM_0 << LAST_ZOOM)
+    shown = catalogue.select(key, "mass", column, row).groupBy("column", "row").agg(best)
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LAST_ZOOM))).alias("zoom")
+    at_zoom = [F.expr(f"shiftright({c}, {LAST_ZOOM} - zoom)").alias(c) for c in ("column", "row")]
+    rivals = shown.select("column", "row", "best.*", levels).select("zoom", *at_zoom, "mass", (-F.col("least")).alias(key))
+    winners = rivals.groupBy("zoom", "column", "row").agg(best).groupBy((-F.col("best.least")).alias(key)).agg(F.min("zoom").alias("min_zoom"))
+    return catalogue.select(key).join(winners, key, "left")

@@ -93,6 +93,11 @@ def run_pixel_density_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return display.pixel_density_frames(catalogue_table(spark, data_dir))
 
 
+def run_map_detail_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which zoom level on the map shows each specimen, heavier ones first."""
+    return display.map_detail_levels(catalogue_table(spark, data_dir))
+
+
 def run_pairing_groups(spark: SparkSession, data_dir: str, distance: float = pairing.PAIRING_KM) -> DataFrame:
     """Specimens that probably belong to one fall: of one class, linked by finds at most ``distance`` km apart."""
     return pairing.pairing_groups(catalogue_table(spark, data_dir), distance)

@@ -279,6 +279,18 @@ MAP_POINTS_SQL = with_catalogue(
     "FROM catalogue"
 )
 
+# Every specimen competes in its square at every zoom level; the lowest level it wins counts.
+MAP_DETAIL_LEVELS_SQL = with_catalogue("""
+, zooms AS (SELECT unnest(range(17)) AS z),
+squares AS (
+  SELECT row_id, mass, z, (CAST(floor(32 * 2 ** z * (reclong + 180) / 360) AS BIGINT) % (32 << z) + (32 << z)) % (32 << z) AS x,
+         CASE WHEN reclat > 85.0511 THEN 0 WHEN reclat < -85.0511 THEN (32 << z) - 1
+              ELSE CAST(floor(32 * 2 ** z * (0.5 - ln(tan(pi() / 4 + reclat * pi() / 360)) / (2 * pi()))) AS BIGINT) END AS y
+  FROM catalogue, zooms
+),
+ranked AS (SELECT row_id, z, row_number() OVER (PARTITION BY z, x, y ORDER BY mass DESC, row_id) AS place FROM squares)
+SELECT row_id, CAST(min(z) FILTER (place = 1) AS INTEGER) AS min_zoom FROM ranked GROUP BY row_id""".lstrip())
+
 _BINNED = f"binned AS (SELECT *, {year_bin('year')} AS year_bin FROM catalogue)"
 _CELL = "CAST(floor(reclat / 5) AS INTEGER) AS cell_lat, CAST(floor(reclong / 5) AS INTEGER) AS cell_lon"
 
@@ -381,6 +393,7 @@ REFERENCE_SQL: dict[str, str] = {
     "timeline_by_group": TIMELINE_BY_GROUP_SQL,
     "timeline_by_raw_class": TIMELINE_BY_RAW_CLASS_SQL,
     "map_points": MAP_POINTS_SQL,
+    "map_detail_levels": MAP_DETAIL_LEVELS_SQL,
     "distinct_year_bins": DISTINCT_YEAR_BINS_SQL,
     "frame_as_of": FRAME_AS_OF_SQL,
     "cumulative_frames": CUMULATIVE_FRAMES_SQL,

@@ -11,6 +11,7 @@ import plain_rules as R
 from meteorica.functions import BAND_LABELS
 from meteorica.operators import spacetime, summaries
 from meteorica.operators.catalogue import build_catalogue
+from meteorica.operators.display import map_detail_levels
 
 
 def catalogue(spark, rows):
@@ -154,3 +155,12 @@ def test_build_dashboard_refuses_empty_and_counts_rows(spark, odd_dir, scratch):
         "map": summaries.map_points(cat).count(),
         "density": spacetime.cumulative_density(cat).count(),
     }
+
+
+def test_map_shows_heavier_specimens_first(spark):
+    rows = [(1, 5.0, 10.0, 20.0), (2, 9.0, 10.0, 380.0), (3, 9.0, 10.0, 20.0), (4, 1.0, 10.0, 20.001), (5, 1.0, 89.0, 0.0), (6, 2.0, 90.0, 0.0), (7, 0.5, 95.0, 0.0), (8, -1.0, -90.0, 180.0), (9, 3.0, 10.0, 21.0)]
+    table = spark.createDataFrame(rows, "row_id long, mass double, reclat double, reclong double")
+    # Specimens 3 and 4 share column 18204 at zoom 10 and have 36408 and 36409 at zoom 11.
+    levels = {r.row_id: r.min_zoom for r in map_detail_levels(table).collect()}
+    assert levels == {1: None, 2: 0, 3: None, 4: 11, 5: None, 6: 0, 7: None, 8: 0, 9: 4}
+    assert map_detail_levels(table.limit(0)).count() == 0
