@@ -183,7 +183,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                             found = []
                 yield _frame(found, names)
 
-    return manifest.repartition("path").mapInPandas(read, _RECORD)
+    # The manifest is tiny, so the number of tasks is given: it follows the files to read.
+    return manifest.repartition(2 * manifest.count() + 1, "path").mapInPandas(read, _RECORD)
 
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
