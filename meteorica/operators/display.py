@@ -121,10 +121,10 @@ def pixel_density_frames(
     screen = binned.select(
         "year_bin",
         F.floor((_mercator_x(F.col("reclong"), world) - F.lit(cx - MAP_WIDTH_PX / 2)) / F.lit(radius_px))
-        .cast("int")
+        .try_cast("int")
         .alias("cell_lat"),
         F.floor((_mercator_y(F.col("reclat"), world) - F.lit(cy - MAP_HEIGHT_PX / 2)) / F.lit(radius_px))
-        .cast("int")
+        .try_cast("int")
         .alias("cell_lon"),
     )
     per_bin = screen.groupBy("year_bin", "cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("n"))

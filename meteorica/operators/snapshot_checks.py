@@ -70,7 +70,7 @@ def snapshot_changes(lines: DataFrame, downloads: DataFrame) -> DataFrame:
     out, and so are records without an id.  Repeated records count once.
     """
     fresh = downloads.select("line_id", "source", F.lit("1970-01-01").cast("timestamp_ntz").alias("written_at"), "line_no", "text")
-    headers = materialise(_common_headers(current_files_of(materialise(file_table(lines))), file_table(fresh)))
+    headers = materialise(_common_headers(current_files_of(materialise(file_table(lines).drop("longest"))), file_table(fresh)))
     sides = []
     for table, name, bit in ((lines, "old", OLD), (fresh, "new", NEW)):
         files = headers.select("source", F.col(f"{name}_at").alias("written_at"), F.col(name).alias("header"))

@@ -9,18 +9,58 @@ decimal shape, dates are checked by ``strptime``, and amounts are formatted with
 
 from __future__ import annotations
 
-from meteorica.functions.classes import DEFAULT_GROUP_COLOR, GROUP_DESCRIPTIONS, GROUP_PALETTE, SAMPLE_PALETTE, SPECIFIC_FIRST_RULES, DEFAULT_RULES
-from meteorica.functions.dates import BOUNDED_FIRST_DATE, BOUNDED_LAST_DATE, FIRST_READABLE_DATE
-from meteorica.functions.mass import BAND_COLUMNS, MASS_BANDS
-from meteorica.functions.numbers import NUMBER_SHAPE
-from meteorica.functions.text import WHITESPACE_CODEPOINTS
+import datetime as dt
+
+from meteorica.functions.classes import GROUP_DESCRIPTIONS
+
+# The values below state the rules anew instead of taking them from the jobs' own modules, so
+# that a wrong value there shows up as a difference.
+
+# Groups by the prefixes of a class code, in the order they are tried.
+BARE_PREFIXES = ((("L",), "L-type"), (("H",), "H-type"))
+LONG_PREFIXES = (
+    (("LL",), "LL-type"),
+    (("CI", "CM", "CR", "CO", "CV", "CK"), "Carbonaceous"),
+    (("EH", "EL"), "Enstatite"),
+    (("Iron", "IAB", "IC", "IID", "IIE", "IIF", "IIG", "IIIAB", "IVA", "IVB"), "Iron"),
+    (("Mesosiderite",), "Mesosiderite"),
+    (("Martian",), "Martian"),
+    (("Lunar",), "Lunar"),
+    (("Pallasite",), "Pallasite"),
+    (("Howardite", "Eucrite", "Diogenite", "Angrite", "Aubrite", "Ureilite"), "Achondrite"),
+)
+UNCLASSIFIED = ("Unknown", "Stone-uncl", "Chondrite-ung")
+
+# Colours of the groups in legend order, and of two raw classes of the second source.
+GROUP_COLORS = (
+    ("L-type", "#FF6B6B"), ("H-type", "#4ECDC4"), ("LL-type", "#45B7D1"), ("Carbonaceous", "#96CEB4"), ("Enstatite", "#FFEEAD"),
+    ("Achondrite", "#D4A5A5"), ("Iron", "#9A8C98"), ("Mesosiderite", "#C9ADA7"), ("Martian", "#F08080"), ("Lunar", "#87CEEB"),
+    ("Pallasite", "#DDA0DD"), ("Unknown", "#808080"), ("Other", "#FFFFFF"),
+)
+OTHER_COLOR = "#FFFFFF"
+SAMPLE_COLORS = (("Iron, ungrouped", "red"), ("L-chondrite", "blue"))
+
+# Mass bands in grams, closed on the right: (above, up to, label, column of the matrix).
+BANDS = (
+    (0, 10, "Microscopic (0-10g)", "microscopic"),
+    (10, 100, "Small (10-100g)", "small"),
+    (100, 1000, "Medium (100g-1kg)", "medium"),
+    (1000, 10000, "Large (1-10kg)", "large"),
+    (10000, 1000000, "Very Large (10kg-1t)", "very_large"),
+    (1000000, "1e308", "Massive (>1t)", "massive"),
+)
+
+# Whole days within the range of nanosecond timestamps.
+FIRST_DAY, LAST_DAY = dt.date(1677, 9, 22), dt.date(2262, 4, 11)
+DECIMAL_NUMBER = r"^[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?$"
+WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _q(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-WS = "||".join(f"chr({cp})" for cp in WHITESPACE_CODEPOINTS)
+WS = "||".join(f"chr({ord(c)})" for c in WHITE_SPACE)
 
 
 def strip(x: str) -> str:
@@ -30,7 +70,7 @@ def strip(x: str) -> str:
 def number(x: str) -> str:
     t = strip(x)
     return (
-        f"(CASE WHEN regexp_matches({t}, {_q(NUMBER_SHAPE)}) AND NOT isinf(try_cast({t} AS DOUBLE)) "
+        f"(CASE WHEN regexp_matches({t}, {_q(DECIMAL_NUMBER)}) AND NOT isinf(try_cast({t} AS DOUBLE)) "
         f"THEN try_cast({t} AS DOUBLE) END)"
     )
 
@@ -51,37 +91,31 @@ def date_digits(x: str) -> str:
 
 
 def year_of(digits: str, bounded: bool = True) -> str:
-    lo, hi = (BOUNDED_FIRST_DATE, BOUNDED_LAST_DATE) if bounded else (FIRST_READABLE_DATE, None)
+    lo, hi = (FIRST_DAY, LAST_DAY) if bounded else (dt.date(1, 1, 1), None)
     d = f"CAST(try_strptime({digits}, '%Y%m%d') AS DATE)"
     upper = f" AND {d} <= DATE '{hi:%Y-%m-%d}'" if hi else ""
     return f"CAST(year(CASE WHEN {d} >= DATE '{lo.year:04d}-{lo.month:02d}-{lo.day:02d}'{upper} THEN {d} END) AS INTEGER)"
 
 
-def classify(x: str, rules=DEFAULT_RULES) -> str:
+def classify(x: str, prefixes=BARE_PREFIXES + LONG_PREFIXES) -> str:
     t = strip(x)
-    parts = [f"CASE WHEN {x} IS NULL THEN 'Unknown'"]
-    for rule in rules:
-        if rule.kind == "prefix":
-            test = " OR ".join(f"starts_with({t}, {_q(v)})" for v in rule.values)
-        else:
-            test = f"{t} IN ({', '.join(_q(v) for v in rule.values)})"
-        parts.append(f"WHEN {test} THEN {_q(rule.group)}")
-    parts.append("ELSE 'Other' END")
-    return " ".join(parts)
+    tests = [(" OR ".join(f"starts_with({t}, {_q(v)})" for v in values), group) for values, group in prefixes]
+    tests += [(f"{x} IS NULL OR {t} IN ({', '.join(map(_q, UNCLASSIFIED))})", "Unknown")]
+    return "CASE " + " ".join(f"WHEN {test} THEN {_q(group)}" for test, group in tests) + " ELSE 'Other' END"
 
 
 def mass_category(m: str) -> str:
     whens = " ".join(
-        f"WHEN {m} > {lo} AND {m} <= {'1e308' if hi == float('inf') else hi} THEN {_q(label)}"
-        for lo, hi, label in MASS_BANDS
+        f"WHEN {m} > {lo} AND {m} <= {hi} THEN {_q(label)}"
+        for lo, hi, label, _ in BANDS
     )
     return f"(CASE {whens} END)"
 
 
 def band_ordinal(m: str) -> str:
     whens = " ".join(
-        f"WHEN {m} > {lo} AND {m} <= {'1e308' if hi == float('inf') else hi} THEN {i}"
-        for i, (lo, hi, _) in enumerate(MASS_BANDS, start=1)
+        f"WHEN {m} > {lo} AND {m} <= {hi} THEN {i}"
+        for i, (lo, hi, *_) in enumerate(BANDS, start=1)
     )
     return f"CAST(CASE {whens} END AS INTEGER)"
 
@@ -158,7 +192,7 @@ PARSE_YEAR_SQL = (
 
 CLASSIFY_SQL = f"SELECT row_id, {classify('recclass')} AS recclass_clean FROM landings_raw"
 
-CLASSIFY_SPECIFIC_FIRST_SQL = f"SELECT row_id, {classify('recclass', SPECIFIC_FIRST_RULES)} AS recclass_clean FROM landings_raw"
+CLASSIFY_SPECIFIC_FIRST_SQL = f"SELECT row_id, {classify('recclass', LONG_PREFIXES + BARE_PREFIXES)} AS recclass_clean FROM landings_raw"
 
 MASS_CATEGORY_SQL = (
     f"SELECT row_id, {mass_category('m')} AS mass_category, {band_ordinal('m')} AS band_ordinal "
@@ -219,7 +253,7 @@ SORT_BY_YEAR_SQL = with_catalogue(
 )
 
 _GROUPS_VALUES = ", ".join(
-    f"({i}, {_q(g)}, {_q(c)}, {_q(GROUP_DESCRIPTIONS[g])})" for i, (g, c) in enumerate(GROUP_PALETTE, start=1)
+    f"({i}, {_q(g)}, {_q(c)}, {_q(GROUP_DESCRIPTIONS[g])})" for i, (g, c) in enumerate(GROUP_COLORS, start=1)
 )
 
 CLASS_DIMENSION_SQL = with_catalogue(
@@ -230,10 +264,10 @@ LEFT JOIN (SELECT recclass_clean, count(*) AS n FROM catalogue GROUP BY 1) n USI
 )
 
 LOOKUP_CLASS_SQL = with_catalogue(
-    f"SELECT row_id, recclass_clean, {palette('recclass_clean', GROUP_PALETTE, DEFAULT_GROUP_COLOR)} AS color FROM catalogue"
+    f"SELECT row_id, recclass_clean, {palette('recclass_clean', GROUP_COLORS, OTHER_COLOR)} AS color FROM catalogue"
 )
 
-_BANDS_VALUES = ", ".join(f"({i}, {_q(label)})" for i, (_, _, label) in enumerate(MASS_BANDS, start=1))
+_BANDS_VALUES = ", ".join(f"({i}, {_q(label)})" for i, (_, _, label, _) in enumerate(BANDS, start=1))
 
 CLASS_MASS_CELLS_CTE = f"""cells AS (
   SELECT g.recclass_clean, b.mass_category, CAST(b.band_ordinal AS INTEGER) AS band_ordinal,
@@ -250,7 +284,7 @@ CLASS_MASS_MATRIX_SQL = with_catalogue(
     "SELECT recclass_clean, "
     + ", ".join(
         f"CAST(count(*) FILTER (WHERE mass_category = {_q(label)}) AS BIGINT) AS {col}"
-        for (_, _, label), col in zip(MASS_BANDS, BAND_COLUMNS)
+        for _, _, label, col in BANDS
     )
     + " FROM catalogue GROUP BY recclass_clean"
 )
@@ -258,24 +292,24 @@ CLASS_MASS_MATRIX_SQL = with_catalogue(
 RADIAL_SERIES_SQL = (
     f"WITH {CATALOGUE_CTE},\n{CLASS_MASS_CELLS_CTE}\n"
     f"SELECT band_ordinal, mass_category, recclass_clean, n, "
-    f"{palette('recclass_clean', GROUP_PALETTE, DEFAULT_GROUP_COLOR)} AS color FROM cells"
+    f"{palette('recclass_clean', GROUP_COLORS, OTHER_COLOR)} AS color FROM cells"
 )
 
 TIMELINE_BY_GROUP_SQL = with_catalogue(
     f"SELECT {year_bin('year', 1)} AS year_bin, recclass_clean, CAST(count(*) AS BIGINT) AS n, "
-    f"{palette('recclass_clean', GROUP_PALETTE, DEFAULT_GROUP_COLOR)} AS color "
+    f"{palette('recclass_clean', GROUP_COLORS, OTHER_COLOR)} AS color "
     "FROM catalogue WHERE year IS NOT NULL GROUP BY ALL"
 )
 
 TIMELINE_BY_RAW_CLASS_SQL = (
-    f"SELECT year_bin, recclass, CAST(count(*) AS BIGINT) AS n, {palette('recclass', SAMPLE_PALETTE)} AS color "
+    f"SELECT year_bin, recclass, CAST(count(*) AS BIGINT) AS n, {palette('recclass', SAMPLE_COLORS)} AS color "
     f"FROM (SELECT {year_bin(year_of(date_digits('year')), 1)} AS year_bin, recclass FROM landings_raw) "
     "WHERE year_bin IS NOT NULL GROUP BY ALL"
 )
 
 MAP_POINTS_SQL = with_catalogue(
     f"SELECT row_id, reclat, reclong, recclass, CASE WHEN mass > -1 THEN log10(mass + 1) * 2 END AS size, name, "
-    f"{mass_units('mass')} AS mass_with_units, year_formatted, fall, {palette('recclass', GROUP_PALETTE)} AS color "
+    f"{mass_units('mass')} AS mass_with_units, year_formatted, fall, {palette('recclass', GROUP_COLORS)} AS color "
     "FROM catalogue"
 )
 
@@ -357,7 +391,7 @@ SAMPLES_TIMELINE_SQL = f"""WITH objects AS (
          {_SAMPLE_STRING.format(k='recclass')} AS recclass
   FROM objects
 )
-SELECT year, recclass, CAST(count(*) AS BIGINT) AS n, {palette('recclass', SAMPLE_PALETTE)} AS color
+SELECT year, recclass, CAST(count(*) AS BIGINT) AS n, {palette('recclass', SAMPLE_COLORS)} AS color
 FROM points WHERE year IS NOT NULL GROUP BY ALL"""
 
 REFERENCE_SQL: dict[str, str] = {

@@ -88,7 +88,7 @@ def five(spark):
 def test_search_and_paging_golden(five, pattern, start, length, filtered, rows):
     counts = search_counts(five, pattern).first()
     assert (counts.records_total, counts.records_filtered) == (5, filtered)
-    page = paginate(five, pattern, start, length, width=(0, 2)).orderBy("position").collect()
+    page = paginate(five, pattern, start, length).orderBy("position").collect()
     assert [r.row_id for r in page] == rows
     assert [r.position for r in page] == list(range(start, start + len(rows)))
 
@@ -116,9 +116,9 @@ def test_pages_concatenate_to_filtered_table(spark, small_dir):
     expected.sort()
     got = []
     for start in range(0, len(expected) + 100, 100):
-        got += [r.row_id for r in paginate(cat, "st", start, 100, width=(0, 1000)).orderBy("position").collect()]
+        got += [r.row_id for r in paginate(cat, "st", start, 100).orderBy("position").collect()]
     assert got == expected
-    everything = paginate(cat.repartition(5), "st", 0, -1, width=(0, 777)).orderBy("position").collect()
+    everything = paginate(cat.repartition(5), "st", 0, -1).orderBy("position").collect()
     assert [r.row_id for r in everything] == expected
 
 
