@@ -8,9 +8,9 @@ of at least ``least``.  The join is exact:
 * words are ordered from rare to frequent by a table of counts over the whole corpus.  The table
   has a fixed number of cells, words that share one share its count: any order gives right
   results, a better one just fewer candidates;
-* two similar sets share one of their first words in this order (prefix filter).  Candidates
-  must also have sizes that allow the similarity (length filter), enough words left after the
-  shared one (positional filter), and word bitmaps that don't differ too much;
+* two similar sets share one of their first words in this order (prefix filter).  What follows the
+  first word that they share must be long enough for both sizes (length and positional filter), and
+  sketches of the sets must not differ too much;
 * the word sets of what is left are compared in full.
 
 Lines without a word stay and remove nothing.  Null texts stay null.  Rows that repeat an id are
@@ -23,11 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteorica.operators.joins import join_small
-from meteorica.session import materialise
+from meteorica.session import materialise, new_version_dir
 
 MIN_SIMILARITY = 0.8
 # Log 2 of the cells in the table of word counts.
 COUNT_BITS = 18
+# Lines with a word that more lines than this have among their rarest meet the first of them early.
+COMMON_LINES = 64
+PLACE = ("doc", "copy", "i")
 
 
 def _words(line: Column) -> Column:
@@ -40,16 +43,36 @@ def _cell(word: Column) -> Column:
     return F.shiftrightunsigned(word, 64 - COUNT_BITS)
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared folder, where it takes less room than a checkpoint."""
+    path = new_version_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _marked(i: Column) -> Column:
+    """Whether ``marks`` has line ``i``; takes equally long for every line."""
+    return F.coalesce(F.substring("marks", i + 1, F.lit(1)) == F.lit("1").cast("binary"), F.lit(False))
+
+
+def _mark(docs: DataFrame, lines: DataFrame, how: str = "left") -> DataFrame:
+    """``docs`` with a column ``marks``: a byte a line, "1" for those in ``lines``."""
+    listed = lines.groupBy(F.col("doc").alias("d"), F.col("copy").alias("c")).agg(F.sort_array(F.collect_set("i")).alias("places"))
+    gaps = F.zip_with("places", F.concat(F.array(F.lit(-1)), "places"), lambda i, before: F.concat(F.repeat(F.lit("0"), i - before - 1), F.lit("1")))
+    marks = listed.select("d", "c", F.array_join(gaps, "").cast("binary").alias("marks"))
+    return join_small(docs, marks, (F.col("doc") == F.col("d")) & (F.col("copy") == F.col("c")), how).drop("d", "c")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, copy, i, line) of all lines with a word that aren't marked as gone."""
-    rows = docs.select("doc", "copy", "gone", F.posexplode(F.split("text", "\n")).alias("i", "line"))
-    return rows.where(F.col("line").rlike("[^ ]") & (F.col("gone").isNull() | ~F.array_contains("gone", F.col("i")))).drop("gone")
+    """(doc, copy, i, line) of all lines with a word, and the marks of their document if it has any."""
+    marks = [c for c in docs.columns if c == "marks"]
+    return docs.select("doc", "copy", *marks, F.posexplode(F.split("text", "\n")).alias("i", "line")).where(F.col("line").rlike("[^ ]"))
 
 
-def _count_table(lines: DataFrame) -> bytearray:
+def _count_table(docs: DataFrame) -> bytearray:
     """One letter a cell that grows with the logarithm of the cell's number of words."""
-    spark = lines.sparkSession
-    words = lines.select(F.explode(F.split("line", " ")).alias("w")).select(_cell(F.xxhash64("w")).alias("cell"))
+    spark = docs.sparkSession
+    words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("w")).select(_cell(F.xxhash64("w")).alias("cell"))
     counts = words.groupBy("cell").count().unionByName(spark.range(1 << COUNT_BITS).select(F.col("id").alias("cell"), F.lit(0).cast("long").alias("count")))
     letters = counts.groupBy("cell").agg(F.char((F.lit(33) + F.floor(2 * F.log2(F.sum("count") + 1))).cast("long")).alias("letter"))
     row = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("cell", "letter"))), lambda x: x["letter"]), "")
@@ -59,75 +82,89 @@ def _count_table(lines: DataFrame) -> bytearray:
 
 
 def _ordered(line: Column, table: bytearray) -> Column:
-    """A line's words from rare to frequent, each as its letter before its hash."""
+    """A line's different words from rare to frequent, each as its letter before its hash."""
     letter = lambda w: F.ascii(F.substring(F.lit(table), _cell(w).cast("int") + 1, F.lit(1)).cast("string")).cast("long")
-    return F.sort_array(F.transform(_words(line), lambda w: F.shiftleft(letter(w), 56).bitwiseOR(F.shiftrightunsigned(w, 8))))
+    code = lambda w: F.shiftleft(letter(w), 56).bitwiseOR(F.shiftrightunsigned(w, 8))
+    codes = F.transform(F.split(line, " "), lambda w: code(F.xxhash64(w)))
+    return F.sort_array(F.array_distinct(F.array_remove(codes, code(F.xxhash64(F.lit(""))))))
 
 
-def _bitmap(words: Column, half: int) -> Column:
-    """64 of the 128 bits that the words' hashes set; the other half has the others."""
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: F.when(w.bitwiseAND(F.lit(64)) == 64 * half, bits.bitwiseOR(bit(w))).otherwise(bits))
+def _sketch(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of words falls on it.
+
+    Two sketches differ in at most as many bits as there are words in one set only.
+    """
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def _equal_lines(lines: DataFrame) -> DataFrame:
     """(doc, copy, i) of lines with an equal line before them."""
-    keyed = materialise(lines.select("doc", "copy", "i", F.xxhash64("line").alias("h"), F.xxhash64("line", F.lit(1)).alias("g")))
-    place = F.struct("doc", "copy", "i")
-    firsts = keyed.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return keyed.join(firsts, ["h", "g"]).where(place != F.col("first")).select("doc", "copy", "i")
+    keyed = _stored(lines.select(*PLACE, F.xxhash64("line").alias("h"), F.xxhash64("line", F.lit(1)).alias("g")), "line-hashes")
+    place = F.struct(*PLACE)
+    firsts = keyed.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return join_small(keyed, firsts, ["h", "g"]).where(place != F.col("first")).select(*PLACE)
 
 
 def _sets(lines: DataFrame, table: bytearray, least: float) -> DataFrame:
-    """(doc, copy, i, n, low, high, prefix): what the filters need to know of each line."""
+    """(doc, copy, i, n, sketch, prefix): what the filters need to know of each line."""
     # Words pass through a generator of one row, so that no later column works them out again.
-    sets = lines.select("doc", "copy", "i", F.explode(F.array(_ordered(F.col("line"), table))).alias("words"))
+    sets = lines.select(*PLACE, F.explode(F.array(_ordered(F.col("line"), table))).alias("words"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(least) - 1e-9).cast("int") + 1)
-    words = F.col("words")
-    return materialise(sets.select("doc", "copy", "i", size.alias("n"), _bitmap(words, 0).alias("low"), _bitmap(words, 1).alias("high"), prefix.alias("prefix")))
+    return _stored(sets.select(*PLACE, size.alias("n"), _sketch(F.col("words")).alias("sketch"), prefix.alias("prefix")), "line-sets")
+
 
+def _by_word(sets: DataFrame, least: float) -> DataFrame:
+    """A row for each prefix word.
 
-def _by_word(sets: DataFrame) -> DataFrame:
-    return sets.select("doc", "copy", "i", "n", "low", "high", F.posexplode("prefix").alias("at", "word"))
+    ``reach`` is the largest size of a similar set if this is the first word that both have: all
+    words that they share are among those from here on.  Lines with ``sign`` -1 have a negative one.
+    """
+    rows = sets.select(*PLACE, "n", "sketch", "sign", F.posexplode("prefix").alias("at", "word"))
+    reach = F.floor((F.col("n") - F.col("at")) * F.lit((1 + least) / least) - F.col("n") + 1e-6).cast("int")
+    return rows.select("word", *PLACE, "n", "sketch", (F.col("sign") * reach).alias("reach"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, least: float) -> DataFrame:
-    """Pairs of a line and an earlier one that share a word of their prefixes and pass all filters."""
+    """Pairs of a line and an earlier one that share a word of their prefixes and pass all filters.
+
+    Lines of ``later`` with a negative reach are in no pair.
+    """
     a, b = later.alias("a"), earlier.alias("b")
-    sizes = F.col("a.n") + F.col("b.n")
-    need = sizes * F.lit(least / (1 + least)) - 1e-6
-    differs = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
+    differs = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
     passes = (
-        (F.struct("b.doc", "b.copy", "b.i") < F.struct("a.doc", "a.copy", "a.i"))
-        & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * F.lit(least) - 1e-6)
-        & (F.least("a.at", "b.at") + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
-        & (sizes - differs >= 2 * need)
+        (F.col("b.n") <= F.col("a.reach"))
+        & (F.col("a.n") <= F.abs("b.reach"))
+        & (differs <= (F.col("a.n") + F.col("b.n")) * F.lit((1 - least) / (1 + least)) + 1e-6)
+        & (F.struct("b.doc", "b.copy", "b.i") < F.struct("a.doc", "a.copy", "a.i"))
     )
-    columns = [F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "ab" for c in ("doc", "copy", "i")]
+    columns = [F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "ab" for c in PLACE]
     return materialise(a.join(b, (F.col("a.word") == F.col("b.word")) & passes).select(*columns, differs.alias("differs")).distinct())
 
 
 def _resembling(sets: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """(doc, copy, i) of lines that resemble an earlier line.
 
-    Lines meet the first line of each of their words before all others.  Variants of one line
-    mostly resemble its first form, so a line with very many variants makes few pairs.
+    Lines first meet the first line of each of their common words.  Variants of one line mostly
+    resemble its first form, so a line with very many variants makes few pairs.  Then all lines
+    that are left meet all others with a word of theirs.
     """
-    rows = _by_word(sets)
-    first = rows.groupBy("word").agg(F.min(F.struct("doc", "copy", "i", "n", "low", "high", "at")).alias("f")).select("word", "f.*")
-    gone = materialise(_verified(_candidates(rows, first, least), docs, least))
-    left = _by_word(sets.join(gone, ["doc", "copy", "i"], "left_anti"))
-    return gone.unionByName(_verified(_candidates(left, rows, least), docs, least))
+    rows = _by_word(sets.withColumn("sign", F.lit(1)), least)
+    common = rows.groupBy("word").count().where(F.col("count") > COMMON_LINES).select("word")
+    rows = join_small(rows, common, "word")
+    first = rows.groupBy("word").agg(F.min(F.struct(*PLACE, "n", "sketch", "reach")).alias("f")).select("word", "f.*")
+    gone = materialise(_verified(_candidates(rows, materialise(first), least), docs, least))
+    # Both sides of the second join are one table, so it is shuffled once.
+    marked = join_small(sets, gone.withColumn("sign", F.lit(-1)), list(PLACE), "left")
+    rows = _by_word(marked.withColumn("sign", F.coalesce("sign", F.lit(1))), least)
+    return gone.unionByName(_verified(_candidates(rows, rows, least), docs, least))
 
 
 def _line_words(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc, copy, i, words) of the lines in ``pairs``."""
-    sides = [pairs.select(*(F.col(f"{s}_{c}").alias(c) for c in ("doc", "copy", "i"))) for s in "ab"]
-    wanted = sides[0].unionByName(sides[1]).groupBy("doc", "copy").agg(F.collect_set("i").alias("wanted"))
-    held = join_small(docs.select("doc", "copy", "text"), wanted.select(F.col("doc").alias("d"), F.col("copy").alias("c"), "wanted"), (F.col("doc") == F.col("d")) & (F.col("copy") == F.col("c")))
-    lines = held.select("doc", "copy", F.explode(F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("i"), x.alias("line"))), lambda x: F.array_contains("wanted", x["i"]))).alias("x"))
-    return materialise(lines.select("doc", "copy", "x.i", _words(F.col("x.line")).alias("words")).dropDuplicates(["doc", "copy", "i"]))
+    sides = [pairs.select(*(F.col(f"{s}_{c}").alias(c) for c in PLACE)) for s in "ab"]
+    lines = _lines(_mark(docs, sides[0].unionByName(sides[1]), "inner")).where(_marked(F.col("i")))
+    return materialise(lines.select(*PLACE, _words(F.col("line")).alias("words")).dropDuplicates(PLACE))
 
 
 def _similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
@@ -154,10 +191,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return gone.select(*(F.col(f"a_{c}").alias(c) for c in ("doc", "copy", "i")))
 
 
-def _mark(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` with an array ``gone`` of the places of the lines that go."""
-    listed = gone.groupBy(F.col("doc").alias("d"), F.col("copy").alias("c")).agg(F.collect_set("i").alias("gone"))
-    return join_small(docs, listed, (F.col("doc") == F.col("d")) & (F.col("copy") == F.col("c")), "left").drop("d", "c")
+def _documents(docs: DataFrame, key: str, text: str, kept: list[str]) -> DataFrame:
+    """(row, doc, copy, text): ``copy`` is 0 unless rows with different texts have the same id."""
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col(key).alias("doc"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    repeated = whole.groupBy(F.col("doc").alias("d")).agg(F.min("hash").alias("lo"), F.max("hash").alias("hi")).where("lo < hi").select("d")
+    copy = F.when(F.col("doc").isNull() | F.col("d").isNotNull(), F.col("hash")).otherwise(F.lit(0).cast("long"))
+    return join_small(whole, repeated, F.col("doc") == F.col("d"), "left").select("row", "doc", copy.alias("copy"), "text")
 
 
 def remove_similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = MIN_SIMILARITY) -> DataFrame:
@@ -166,16 +205,16 @@ def remove_similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     Columns of the last two names are replaced; all others are kept.
     """
     kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col(key).alias("doc"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
-    rows = whole.select("doc", "copy", "text", F.lit(None).cast("array<int>").alias("gone"))
+    whole = _documents(docs, key, text, kept)
+    rows = whole.select("doc", "copy", "text")
     equal = materialise(_equal_lines(_lines(rows)))
-    first = _mark(rows.drop("gone"), equal)
-    sets = _sets(_lines(first), _count_table(_lines(first)), least)
-    gone = materialise(equal.unionByName(_resembling(sets, rows, least)))
+    first = _lines(_mark(rows, equal)).where(~_marked(F.col("i")))
+    sets = _sets(first, _count_table(rows), least)
+    gone = materialise(equal.unionByName(_resembling(sets, rows, least)).distinct())
     lines = F.split("text", "\n")
-    left = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
-    marked = _mark(whole, gone)
-    new_text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    left = F.filter(lines, lambda line, i: ~_marked(i))
+    removed = F.coalesce(F.length(F.replace(F.col("marks").cast("string"), F.lit("0"), F.lit(""))), F.lit(0))
+    new_text = F.when(F.col("marks").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     columns = [new_text.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in kept]
-    counts = (F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
-    return marked.select(*columns, *counts)
+    counts = (F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"), removed.cast("long").alias("n_removed"))
+    return _mark(whole, gone).select(*columns, *counts)
