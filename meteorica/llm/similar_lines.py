@@ -30,6 +30,8 @@ MIN_SIMILARITY = 0.8
 COUNT_BITS = 18
 # Lines with a word that more lines than this have among their rarest meet the first of them early.
 COMMON_LINES = 64
+# Lines of so many different words have a second sketch.
+LONG_LINE = 56
 PLACE = ("doc", "copy", "i")
 
 
@@ -66,7 +68,7 @@ def _mark(docs: DataFrame, lines: DataFrame, how: str = "left") -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc, copy, i, line) of all lines with a word, and the marks of their document if it has any."""
     marks = [c for c in docs.columns if c == "marks"]
-    return docs.select("doc", "copy", *marks, F.posexplode(F.split("text", "\n")).alias("i", "line")).where(F.col("line").rlike("[^ ]"))
+    return docs.select("doc", "copy", *marks, F.posexplode(F.split("text", "\n")).alias("i", "line")).where(F.trim("line") != "")
 
 
 def _count_table(docs: DataFrame) -> bytearray:
@@ -85,8 +87,7 @@ def _ordered(line: Column, table: bytearray) -> Column:
     """A line's different words from rare to frequent, each as its letter before its hash."""
     letter = lambda w: F.ascii(F.substring(F.lit(table), _cell(w).cast("int") + 1, F.lit(1)).cast("string")).cast("long")
     code = lambda w: F.shiftleft(letter(w), 56).bitwiseOR(F.shiftrightunsigned(w, 8))
-    codes = F.transform(F.split(line, " "), lambda w: code(F.xxhash64(w)))
-    return F.sort_array(F.array_distinct(F.array_remove(codes, code(F.xxhash64(F.lit(""))))))
+    return F.sort_array(F.transform(_words(line), code))
 
 
 def _sketch(words: Column) -> Column:
@@ -97,6 +98,18 @@ def _sketch(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
 
 
+def _differing_bits() -> Column:
+    """In how many bits the sketches of lines a and b differ.
+
+    ``half`` is the sketch of about half of a long line's words; without it, ``sketch`` is that of
+    the others.  Two long lines are compared by both halves, which tells more.
+    """
+    whole = F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))
+    half = F.col("a.half").bitwiseXOR(F.col("b.half"))
+    long = F.least("a.n", "b.n") >= LONG_LINE
+    return F.when(long, F.bit_count(whole.bitwiseXOR(half)) + F.bit_count(half)).otherwise(F.bit_count(whole))
+
+
 def _equal_lines(lines: DataFrame) -> DataFrame:
     """(doc, copy, i) of lines with an equal line before them."""
     keyed = _stored(lines.select(*PLACE, F.xxhash64("line").alias("h"), F.xxhash64("line", F.lit(1)).alias("g")), "line-hashes")
@@ -106,12 +119,13 @@ def _equal_lines(lines: DataFrame) -> DataFrame:
 
 
 def _sets(lines: DataFrame, table: bytearray, least: float) -> DataFrame:
-    """(doc, copy, i, n, sketch, prefix): what the filters need to know of each line."""
+    """(doc, copy, i, n, sketch, half, prefix): what the filters need to know of each line."""
     # Words pass through a generator of one row, so that no later column works them out again.
     sets = lines.select(*PLACE, F.explode(F.array(_ordered(F.col("line"), table))).alias("words"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(least) - 1e-9).cast("int") + 1)
-    return _stored(sets.select(*PLACE, size.alias("n"), _sketch(F.col("words")).alias("sketch"), prefix.alias("prefix")), "line-sets")
+    half = F.when(size >= LONG_LINE, _sketch(F.filter("words", lambda w: w.bitwiseAND(F.lit(64)) != 0))).otherwise(F.lit(0).cast("long"))
+    return _stored(sets.select(*PLACE, size.alias("n"), _sketch(F.col("words")).alias("sketch"), half.alias("half"), prefix.alias("prefix")), "line-sets")
 
 
 def _by_word(sets: DataFrame, least: float) -> DataFrame:
@@ -120,9 +134,9 @@ def _by_word(sets: DataFrame, least: float) -> DataFrame:
     ``reach`` is the largest size of a similar set if this is the first word that both have: all
     words that they share are among those from here on.  Lines with ``sign`` -1 have a negative one.
     """
-    rows = sets.select(*PLACE, "n", "sketch", "sign", F.posexplode("prefix").alias("at", "word"))
+    rows = sets.select(*PLACE, "n", "sketch", "half", "sign", F.posexplode("prefix").alias("at", "word"))
     reach = F.floor((F.col("n") - F.col("at")) * F.lit((1 + least) / least) - F.col("n") + 1e-6).cast("int")
-    return rows.select("word", *PLACE, "n", "sketch", (F.col("sign") * reach).alias("reach"))
+    return rows.select("word", *PLACE, "n", "sketch", "half", (F.col("sign") * reach).alias("reach"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, least: float) -> DataFrame:
@@ -131,7 +145,7 @@ def _candidates(later: DataFrame, earlier: DataFrame, least: float) -> DataFrame
     Lines of ``later`` with a negative reach are in no pair.
     """
     a, b = later.alias("a"), earlier.alias("b")
-    differs = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    differs = _differing_bits()
     passes = (
         (F.col("b.n") <= F.col("a.reach"))
         & (F.col("a.n") <= F.abs("b.reach"))
@@ -152,7 +166,7 @@ def _resembling(sets: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     rows = _by_word(sets.withColumn("sign", F.lit(1)), least)
     common = rows.groupBy("word").count().where(F.col("count") > COMMON_LINES).select("word")
     rows = join_small(rows, common, "word")
-    first = rows.groupBy("word").agg(F.min(F.struct(*PLACE, "n", "sketch", "reach")).alias("f")).select("word", "f.*")
+    first = rows.groupBy("word").agg(F.min(F.struct(*PLACE, "n", "sketch", "half", "reach")).alias("f")).select("word", "f.*")
     gone = materialise(_verified(_candidates(rows, materialise(first), least), docs, least))
     # Both sides of the second join are one table, so it is shuffled once.
     marked = join_small(sets, gone.withColumn("sign", F.lit(-1)), list(PLACE), "left")
