@@ -115,8 +115,8 @@ def _signed(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bags = [bag(t) for t in batch["text"]]
-            bands = [band_keys(signature(*b)) if len(b[0]) else None for b in bags]
+            # One bag at a time: it is several times larger than its text.
+            bands = [band_keys(signature(*b)) if len(b[0]) else None for b in map(bag, batch["text"])]
             yield pd.DataFrame({"key": batch["key"].to_numpy(), "copy": batch["copy"].to_numpy(), "bands": bands})
 
     return docs.mapInPandas(run, "key long, copy string, bands array<long>")

@@ -45,17 +45,21 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def load_encoding(definition: str) -> tiktoken.Encoding:
-    """An encoder with the ids of a byte-level BPE given as a ``tokenizers`` JSON text.
-
-    Its ids are in merge order, so they serve as merge ranks, which encode several times faster.
-    """
+def read_vocabulary(definition: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of a byte-level BPE given as a ``tokenizers`` JSON text: those of its tokens and the special ones."""
     spec = json.loads(definition)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
     to_byte = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(other)}
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+    return {bytes(map(to_byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}, special
+
+
+def load_encoding(ranks: dict[bytes, int], special: dict[str, int]) -> tiktoken.Encoding:
+    """An encoder with the ids of :func:`read_vocabulary`.
+
+    They are in merge order, so they serve as merge ranks, which encode several times faster.
+    """
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
@@ -158,10 +162,11 @@ def places(plan: list[tuple[tuple[int, ...], int]]) -> tuple[np.ndarray, np.ndar
 def tokenize(docs: DataFrame, tokenizer: str, size: int, end_id: int, key: str, text: str) -> DataFrame:
     """The pieces of each document: (key, piece, start, length, ids_crc32)."""
     with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary, 1 to 2 MB
+        # The vocabulary alone, about 1 MB: parsing its file takes many times that in every worker.
+        shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(file.read()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(shared.value)
+        encoding = load_encoding(*shared.value)
         for batch in batches:
             rows = []
             for k, t in zip(batch["key"], batch["text"], strict=True):
