@@ -22,13 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteorica.operators.joins import join_small
+from meteorica.operators.joins import join_small, small_side
 from meteorica.session import materialise, new_version_dir
 
 MIN_SIMILARITY = 0.8
 # Log 2 of the cells in the table of word counts.
 COUNT_BITS = 18
-# Lines with a word that more lines than this have among their rarest meet the first of them early.
+# Lines with two rare words in common with more lines than this meet the first of them early.
 COMMON_LINES = 64
 # Lines of so many different words have a second sketch.
 LONG_LINE = 56
@@ -139,6 +139,26 @@ def _by_word(sets: DataFrame, least: float) -> DataFrame:
     return rows.select("word", *PLACE, "n", "sketch", "half", (F.col("sign") * reach).alias("reach"))
 
 
+def _by_rare_words(sets: DataFrame, least: float) -> DataFrame:
+    """A row for any two of three words of the prefix, as ``word``; for each word of a shorter prefix.
+
+    The three have the least hashes.  Most variants of a line have two of them in common with it,
+    and lines on other matters seldom do.
+    """
+    hashes = F.transform("prefix", lambda w: w.bitwiseAND(F.lit((1 << 56) - 1)))
+    least_hashes = sets.select(*PLACE, "n", "sketch", "half", F.slice(F.array_sort(hashes), 1, 3).alias("w"))
+    pair = lambda i, j: F.xxhash64(F.get("w", F.lit(i)), F.get("w", F.lit(j)))
+    keys = F.when(F.size("w") < 3, F.col("w")).otherwise(F.array(pair(0, 1), pair(0, 2), pair(1, 2)))
+    reach = F.floor(F.col("n") / F.lit(least) + 1e-6).cast("int")
+    return least_hashes.select(F.explode(keys).alias("word"), *PLACE, "n", "sketch", "half", reach.alias("reach"))
+
+
+def _variants(sets: DataFrame, least: float) -> DataFrame:
+    """:func:`_by_rare_words` of the words that more than ``COMMON_LINES`` lines have in common."""
+    rows = _by_rare_words(sets, least)
+    return join_small(rows, rows.groupBy("word").count().where(F.col("count") > COMMON_LINES).select("word"), "word")
+
+
 def _candidates(later: DataFrame, earlier: DataFrame, least: float) -> DataFrame:
     """Pairs of a line and an earlier one that share a word of their prefixes and pass all filters.
 
@@ -159,15 +179,13 @@ def _candidates(later: DataFrame, earlier: DataFrame, least: float) -> DataFrame
 def _resembling(sets: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """(doc, copy, i) of lines that resemble an earlier line.
 
-    Lines first meet the first line of each of their common words.  Variants of one line mostly
-    resemble its first form, so a line with very many variants makes few pairs.  Then all lines
-    that are left meet all others with a word of theirs.
+    Lines with very many variants first meet the first line that has two rare words in common with
+    them.  Variants mostly resemble the first form, so they make few pairs.  Then all lines that are
+    left meet all others with a word of theirs.
     """
-    rows = _by_word(sets.withColumn("sign", F.lit(1)), least)
-    common = rows.groupBy("word").count().where(F.col("count") > COMMON_LINES).select("word")
-    rows = join_small(rows, common, "word")
+    rows = _variants(sets, least)
     first = rows.groupBy("word").agg(F.min(F.struct(*PLACE, "n", "sketch", "half", "reach")).alias("f")).select("word", "f.*")
-    gone = materialise(_verified(_candidates(rows, materialise(first), least), docs, least))
+    gone = materialise(_verified(_candidates(rows, small_side(first), least), docs, least))
     # Both sides of the second join are one table, so it is shuffled once.
     marked = join_small(sets, gone.withColumn("sign", F.lit(-1)), list(PLACE), "left")
     rows = _by_word(marked.withColumn("sign", F.coalesce("sign", F.lit(1))), least)
